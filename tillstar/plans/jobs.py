@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning
-from tillstar.plans import marts
+from tillstar.plans import marts, views
 from tillstar.plans.staging import Staging
 
 
@@ -71,3 +71,67 @@ def customer_lifetime_value_job(spark: SparkSession, folder: str, as_of=DEFAULT_
 def churn_features_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     st = Staging.open(spark, folder)
     return marts.churn_features(st.sales, st.customers, as_of)
+
+
+# -------------------------------------------------------------------- views
+
+def _raw(spark, folder):
+    return Staging.open(spark, folder).raw
+
+
+def yoy_sales_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    return views.yoy_sales_growth(_raw(spark, folder).fact_sales)
+
+
+def rfm_segments_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.rfm_segments(w.fact_sales, w.dim_customer, as_of)
+
+
+def rfm_scores_basic_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.rfm_scores_basic(w.fact_sales, w.dim_customer, as_of)
+
+
+def churn_risk_detection_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.churn_risk_detection(w.fact_sales, w.dim_customer, as_of)
+
+
+def churn_risk_basic_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return views.churn_risk_basic(_raw(spark, folder).fact_sales, as_of)
+
+
+def rule_churn_score_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.rule_churn_score(w.fact_sales, w.dim_customer, as_of)
+
+
+def inventory_turnover_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.inventory_turnover_analysis(w.fact_sales, w.dim_product)
+
+
+def inventory_turnover_basic_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.inventory_turnover_basic(w.fact_sales, w.dim_product)
+
+
+def store_performance_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.store_performance_ranking(w.fact_sales, w.dim_store)
+
+
+def store_ranking_basic_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.store_ranking_basic(w.fact_sales, w.dim_store)
+
+
+def daily_sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.daily_sales_summary(w.fact_sales, w.dim_store, w.dim_product)
+
+
+def sales_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return views.sales_daily(w.fact_sales, w.dim_store, w.dim_product)
