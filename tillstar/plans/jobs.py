@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning
-from tillstar.plans import marts, views
+from tillstar.plans import kpis, marts, views
 from tillstar.plans.staging import Staging
 
 
@@ -135,3 +135,90 @@ def daily_sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 def sales_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     w = _raw(spark, folder)
     return views.sales_daily(w.fact_sales, w.dim_store, w.dim_product)
+
+
+# --------------------------------------------------------------------- KPIs
+
+def monthly_sales_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.monthly_sales_trend(_raw(spark, folder).fact_sales)
+
+
+def top_products_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.top_products(w.fact_sales, w.dim_product, k)
+
+
+def customer_activity_status_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.customer_activity_status(w.dim_customer, w.fact_sales, as_of)
+
+
+def region_store_type_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.region_store_type_sales(w.fact_sales, w.dim_store)
+
+
+def store_revenue_in_range_job(spark: SparkSession, folder: str, start="2025-01-01", end="2025-01-31") -> DataFrame:
+    return kpis.store_revenue_in_range(Staging.open(spark, folder).sales, start, end)
+
+
+def sales_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.sales_kpis(_raw(spark, folder).fact_sales)
+
+
+def store_space_productivity_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.store_space_productivity(w.fact_sales, w.dim_store)
+
+
+def category_season_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.category_season_sales(w.fact_sales, w.dim_product)
+
+
+def discount_response_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.discount_response(w.fact_sales, w.dim_product)
+
+
+def customer_kpis_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _raw(spark, folder)
+    return kpis.customer_kpis(w.dim_customer, w.fact_sales, as_of)
+
+
+def inventory_movers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.inventory_movers(inventory_turnover_analysis_job(spark, folder))
+
+
+def outreach_lists_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return kpis.outreach_lists(rfm_segments_job(spark, folder, as_of), churn_risk_detection_job(spark, folder, as_of))
+
+
+def churn_risk_by_loyalty_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return kpis.churn_risk_by_loyalty(churn_risk_detection_job(spark, folder, as_of))
+
+
+def customer_tenure_value_job(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.customer_tenure_value(_raw(spark, folder).fact_sales)
+
+
+def executive_scorecard_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    sales = Staging.open(spark, folder).sales
+    return kpis.executive_scorecard(sales, marts.at_risk_count(sales, as_of))
+
+
+def period_and_weekday_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.period_and_weekday_sales(daily_sales_trends_job(spark, folder))
+
+
+def customer_segment_mix_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return kpis.customer_segment_mix(customer_lifetime_value_job(spark, folder, as_of))
+
+
+def top_bottom_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return kpis.top_bottom_n({
+        "customer": (marts.customer_value_totals(st.sales), "customer_id", "lifetime_value"),
+        "store": (marts.store_performance(st.sales, st.stores), "store_id", "total_revenue"),
+        "product": (marts.product_performance(st.sales, st.products), "product_id", "total_revenue"),
+    }, n)

@@ -209,6 +209,22 @@ def daily_sales_trends(sales: DataFrame, dates: DataFrame) -> DataFrame:
     return daily_trends_from_totals(daily_totals(sales), dates)
 
 
+def customer_value_totals(sales: DataFrame) -> DataFrame:
+    """Per customer of cleaned purchase lines: lifetime value, lines and last purchase date."""
+    return _purchases(sales).groupBy("customer_id").agg(
+        F.sum("net_amount").alias("lifetime_value"),
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.max("sale_date").alias("last_purchase_date"),
+    )
+
+
+def at_risk_count(sales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row: customers whose last purchase is more than 180 days before ``as_of``
+    (the ``At Risk`` segment of the value mart), counted without ranking anyone."""
+    silent = days_between(as_date(as_of), "last_purchase_date")
+    return customer_value_totals(sales).agg(F.count_if(silent > AT_RISK_DAYS).alias("at_risk_customers"))
+
+
 def customer_lifetime_value(sales: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lifetime value, recency, global value rank and quartile, and a value segment.
 
@@ -216,11 +232,7 @@ def customer_lifetime_value(sales: DataFrame, customers: DataFrame, as_of=DEFAUL
     per-bucket offsets) instead of a single-partition window, since the number
     of customers grows with the data.
     """
-    agg = _purchases(sales).groupBy("customer_id").agg(
-        F.sum("net_amount").alias("lifetime_value"),
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.max("sale_date").alias("last_purchase_date"),
-    )
+    agg = customer_value_totals(sales)
     ranked = global_rank(
         agg, [F.col("lifetime_value").desc(), F.col("customer_id").asc()],
         rank_col="rank", total_col="_total",
