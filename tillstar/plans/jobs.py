@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_AS_OF
-from tillstar.operators import cleaning
+from tillstar.operators import cleaning, quality
+from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
 from tillstar.plans import kpis, marts, views
 from tillstar.plans.staging import Staging
 
@@ -222,3 +223,69 @@ def top_bottom_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
         "store": (marts.store_performance(st.sales, st.stores), "store_id", "total_revenue"),
         "product": (marts.product_performance(st.sales, st.products), "product_id", "total_revenue"),
     }, n)
+
+
+# ------------------------------------------------------------------ quality
+
+def _tables(spark, folder, names=RAW_TABLES):
+    w = _raw(spark, folder)
+    return {n: w.table(n) for n in names}
+
+
+def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_tables(spark, folder))
+
+
+def check_unique_job(spark: SparkSession, folder: str) -> DataFrame:
+    keys = {
+        "fact_sales": ["sale_id"], "dim_customer": ["customer_id"], "dim_store": ["store_id", "store_code"],
+        "dim_product": ["product_id", "product_code"], "dim_date": ["date_id", "date_value"],
+    }
+    return quality.check_unique(_tables(spark, folder, list(keys)), keys)
+
+
+def check_foreign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return quality.check_foreign_keys(w.fact_sales, [
+        ("store_id", w.dim_store, "store_id"),
+        ("product_id", w.dim_product, "product_id"),
+        ("customer_id", w.dim_customer, "customer_id"),
+    ])
+
+
+def check_sales_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sales_constraints(_raw(spark, folder).fact_sales)
+
+
+def check_business_rules_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_business_rules(_raw(spark, folder).fact_sales, as_of)
+
+
+def check_accepted_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(_raw(spark, folder).fact_sales)
+
+
+def check_not_null_proportion_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null_proportion(_raw(spark, folder).fact_sales)
+
+
+def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_row_counts(_tables(spark, folder))
+
+
+def data_quality_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_audit(_tables(spark, folder, STAR_TABLES))
+
+
+def conform_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    checked = quality.conform_sales(w.fact_sales, w.dim_store, w.dim_product, w.dim_customer)
+    return checked.select("sale_id", "updated_at", "accepted", "failed_rules")
+
+
+def check_freshness_job(spark: SparkSession, folder: str, now="2025-11-01 05:00:00") -> DataFrame:
+    return quality.check_freshness(_tables(spark, folder, list(quality.FRESHNESS_SLA_HOURS)), now)
+
+
+def late_arrival_audit_job(spark: SparkSession, folder: str, lookback_days: int = 2) -> DataFrame:
+    return quality.late_arrival_audit(_raw(spark, folder).fact_sales, lookback_days)
