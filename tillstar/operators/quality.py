@@ -525,3 +525,28 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS rows,
        coalesce(sum(net_amount) FILTER (WHERE CAST(created_at AS DATE) - sale_date > 2), 0) AS late_net_amount
 FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY 1
 """
+
+
+def _scd_ranges_sql() -> str:
+    from tillstar.operators.history import SCD2_APPLY_PRODUCTS_SQL
+
+    return f"""
+WITH h AS (SELECT *, lead(scd_start_date) OVER (PARTITION BY product_id ORDER BY scd_start_date) AS nxt
+           FROM ({SCD2_APPLY_PRODUCTS_SQL})),
+p AS (
+  SELECT product_id,
+    bool_or(scd_end_date IS NOT NULL AND scd_start_date > scd_end_date) AS f1,
+    bool_or(nxt IS NOT NULL AND (scd_end_date IS NULL OR nxt <> CAST(scd_end_date + INTERVAL 1 DAY AS DATE))) AS f2,
+    count(*) FILTER (WHERE scd_end_date IS NULL) <> 1 AS f3,
+    bool_or(is_current IS DISTINCT FROM (scd_end_date IS NULL)) AS f4
+  FROM h GROUP BY product_id),
+r AS (
+  SELECT 'start_not_after_end' AS rule, count(*) AS checked_products, count(*) FILTER (WHERE f1) AS failing_products FROM p
+  UNION ALL SELECT 'no_overlap', count(*), count(*) FILTER (WHERE f2) FROM p
+  UNION ALL SELECT 'one_current', count(*), count(*) FILTER (WHERE f3) FROM p
+  UNION ALL SELECT 'current_flag', count(*), count(*) FILTER (WHERE f4) FROM p)
+SELECT rule, checked_products, failing_products, failing_products = 0 AS passed FROM r
+"""
+
+
+CHECK_SCD_RANGES_SQL = _scd_ranges_sql()

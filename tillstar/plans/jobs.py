@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_AS_OF
-from tillstar.operators import cleaning, quality
+from tillstar.operators import cleaning, history, quality
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
 from tillstar.plans import kpis, marts, views
 from tillstar.plans.staging import Staging
@@ -289,3 +289,33 @@ def check_freshness_job(spark: SparkSession, folder: str, now="2025-11-01 05:00:
 
 def late_arrival_audit_job(spark: SparkSession, folder: str, lookback_days: int = 2) -> DataFrame:
     return quality.late_arrival_audit(_raw(spark, folder).fact_sales, lookback_days)
+
+
+# ------------------------------------------------------------------ history
+
+def scd2_apply_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return history.scd2_apply(w.dim_product, w.product_updates)
+
+
+def scd2_point_in_time_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return history.scd2_point_in_time_join(st.sales, history.scd2_apply(st.raw.dim_product, st.raw.product_updates))
+
+
+def scd1_upsert_stores_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return history.scd1_upsert(w.dim_store, w.store_updates)
+
+
+def conformed_star_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.conformed_sales(_raw(spark, folder).fact_sales)
+
+
+def refresh_customer_lifetime_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return history.refresh_customer_lifetime(w.dim_customer, w.fact_sales)
+
+
+def check_scd_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_scd_ranges(scd2_apply_products_job(spark, folder))
