@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, quality
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
-from tillstar.plans import kpis, marts, views
+from tillstar.plans import customers, kpis, marts, views
 from tillstar.plans.staging import Staging
 
 
@@ -319,3 +319,24 @@ def refresh_customer_lifetime_job(spark: SparkSession, folder: str) -> DataFrame
 
 def check_scd_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_scd_ranges(scd2_apply_products_job(spark, folder))
+
+
+# ---------------------------------------------------------------- customers
+
+def phone_identity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.phone_identity(_raw(spark, folder).fact_sales)
+
+
+def loyalty_conversion_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return customers.loyalty_conversion_funnel(st.sales, st.raw.dim_customer)
+
+
+def approx_daily_unique_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _raw(spark, folder)
+    return customers.approx_daily_unique_customers(w.fact_sales, w.dim_store)
+
+
+def approx_customer_value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return customers.approx_value_quantiles(marts.customer_value_totals(st.sales))
