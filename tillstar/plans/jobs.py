@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_AS_OF
-from tillstar.operators import cleaning, history, quality
+from tillstar.operators import cleaning, history, incremental, quality
+from tillstar.session import scratch_path
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
 from tillstar.plans import customers, kpis, marts, views
 from tillstar.plans.staging import Staging
@@ -340,3 +341,12 @@ def approx_daily_unique_customers_job(spark: SparkSession, folder: str) -> DataF
 def approx_customer_value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     st = Staging.open(spark, folder)
     return customers.approx_value_quantiles(marts.customer_value_totals(st.sales))
+
+
+# -------------------------------------------------------------- incremental
+
+def incremental_extract_job(spark: SparkSession, folder: str, run_date="2025-10-31", lookback_days: int = 2) -> DataFrame:
+    """The nightly extract, written under the run date's folder of a scratch area and read back."""
+    extract = incremental.incremental_extract(_raw(spark, folder).fact_sales, run_date, lookback_days)
+    path = incremental.write_extract(extract, scratch_path(spark, "extract"), run_date)
+    return spark.read.parquet(path)
