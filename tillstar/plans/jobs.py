@@ -8,13 +8,16 @@ cleaned data, and hand the frames to the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
+from tillstar.plans import customers, kpis, marts, views, warehouse
+from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path
+from tillstar.sources import sinks, snapshot
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
-from tillstar.plans import customers, kpis, marts, views
-from tillstar.plans.staging import Staging
+from tillstar.sources.tables import table_path
 
 
 # ------------------------------------------------------------------ staging
@@ -350,3 +353,45 @@ def incremental_extract_job(spark: SparkSession, folder: str, run_date="2025-10-
     extract = incremental.incremental_extract(_raw(spark, folder).fact_sales, run_date, lookback_days)
     path = incremental.write_extract(extract, scratch_path(spark, "extract"), run_date)
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------ sources/sinks
+
+def snapshot_export_job(spark: SparkSession, folder: str, run_date="2025-10-31") -> DataFrame:
+    """Export the five source tables, dimensions first, to a dated snapshot in a scratch area."""
+    w = _raw(spark, folder)
+    order = ("dim_store", "dim_product", "dim_customer", "dim_date", "fact_sales")
+    return snapshot.snapshot_export(spark, {t: w.table(t) for t in order}, scratch_path(spark, "snapshot"), run_date)
+
+
+def snapshot_load_job(spark: SparkSession, folder: str, run_date="2025-10-31") -> DataFrame:
+    """Export a snapshot, then load it into a fresh raw namespace."""
+    w = _raw(spark, folder)
+    root = scratch_path(spark, "snapshot")
+    order = ("dim_store", "dim_product", "dim_customer", "dim_date", "fact_sales")
+    snapshot.snapshot_export(spark, {t: w.table(t) for t in order}, root, run_date)
+    ns = "raw_" + root.rsplit("-", 1)[-1]
+    return snapshot.snapshot_load(spark, root, run_date, ns, f"{root}/{ns}")
+
+
+def external_table_copy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Query the fact's Parquet files in place as a table, then copy them into a managed table."""
+    root = scratch_path(spark, "external")
+    ns = "ext_" + root.rsplit("-", 1)[-1]
+    snapshot.ensure_namespace(spark, ns, f"{root}/{ns}")
+    return snapshot.external_table_copy(spark, table_path(folder, "fact_sales"), f"{ns}.fact_sales_files", f"{ns}.fact_sales")
+
+
+def partitioned_fact_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact partitioned by sale day and report each stored partition."""
+    path = scratch_path(spark, "partitioned") + "/fact_sales"
+    sinks.partitioned_sink(_raw(spark, folder).fact_sales, path, "sale_date")
+    return sinks.partition_summary(spark, path)
+
+
+def warehouse_build_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Full nightly rebuild into fresh raw, staging and marts namespaces."""
+    root = scratch_path(spark, "warehouse")
+    tag = root.rsplit("-", 1)[-1]
+    return warehouse.warehouse_build(spark, folder, root, as_of, (f"raw_{tag}", f"staging_{tag}", f"marts_{tag}")).select(
+        F.regexp_replace("object_name", f"_{tag}$", "").alias("object_name"), "layer", "row_count")
