@@ -54,12 +54,12 @@ def global_rank(
     staged = stabilize(staged)
 
     # One row per bucket: bounded by the bucket count, so safe to broadcast.
-    per_bucket = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_all"),
+        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bucket_rows").over(Window.partitionBy()).alias("_all"),
     )
     out = staged.join(F.broadcast(offsets), "_bucket")
     position = F.col("_offset") + F.col("_local")
@@ -79,7 +79,7 @@ def global_rank(
     out = out.withColumn(rank_col, rank.cast("int"))
     if total_col:
         out = out.withColumn(total_col, total.cast("long"))
-    return out.drop("_bucket", "_local", "_n", "_offset", "_all", "_gn", "_gstart")
+    return out.drop("_bucket", "_local", "_offset", "_all", "_gn", "_gstart")
 
 
 def ntile_from_rank(rank, total, tiles: int = 4) -> Column:
@@ -96,3 +96,23 @@ def ntile_from_rank(rank, total, tiles: int = 4) -> Column:
     first = F.floor((r + q) / (q + 1))
     rest = m + F.floor((r - c + q - 1) / F.greatest(q, F.lit(1)))
     return F.when(r <= c, first).otherwise(rest).cast("int")
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], sum_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add ``cum_<c>`` = sum of ``c`` over all rows up to and including this one in ``order``.
+
+    Distributed like ``global_rank``: range buckets summed locally, plus the
+    totals of all earlier buckets from a one-row-per-bucket table. ``order``
+    should be a total order (for example, distinct scores).
+    """
+    nb = _buckets(df, buckets)
+    staged = stabilize(df.repartitionByRange(nb, *order).withColumn("_bucket", F.spark_partition_id()))
+    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.select("*", *[F.sum(c).over(upto).alias(f"_run_{c}") for c in sum_cols])
+    totals = staged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
+    out = local.join(F.broadcast(offsets), "_bucket")
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_run_{c}") + F.col(f"_off_{c}"))
+    return out.drop("_bucket", *[f"_run_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])

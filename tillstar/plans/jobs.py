@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
-from tillstar.plans import customers, kpis, marts, views, warehouse
+from tillstar.plans import churn_model, customers, kpis, marts, views, warehouse
 from tillstar.plans.staging import Staging
-from tillstar.session import scratch_path
+from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
 from tillstar.sources.tables import table_path
@@ -395,3 +395,129 @@ def warehouse_build_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     tag = root.rsplit("-", 1)[-1]
     return warehouse.warehouse_build(spark, folder, root, as_of, (f"raw_{tag}", f"staging_{tag}", f"marts_{tag}")).select(
         F.regexp_replace("object_name", f"_{tag}$", "").alias("object_name"), "layer", "row_count")
+
+
+# ---------------------------------------------------------------- churn model
+
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
+def _features(spark, folder):
+    return churn_features_job(spark, folder)
+
+
+def _split(spark, folder):
+    frame = stabilize(churn_model.stratified_split(churn_model.prepare_training_frame(_features(spark, folder))))
+    return frame.filter(F.col("split") == "train"), frame.filter(F.col("split") == "test")
+
+
+def _model_path(spark: SparkSession, folder: str) -> str:
+    """Train once per session and folder; later jobs load the saved model."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _TRAINED:
+        path = scratch_path(spark, "churn-model")
+        churn_model.train_churn_model(_features(spark, folder), path)
+        _TRAINED[key] = path
+    return _TRAINED[key]
+
+
+def prepare_training_frame_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.prepare_training_frame(_features(spark, folder))
+
+
+def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.stratified_split(prepare_training_frame_job(spark, folder)).select("customer_id", "label", "split")
+
+
+def class_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.class_balance(_split(spark, folder)[0])
+
+
+def leakage_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.leakage_audit(_features(spark, folder))
+
+
+def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.standardize_fit(_split(spark, folder)[0])
+
+
+def baseline_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = _split(spark, folder)
+    return churn_model.baseline_scores(train, test)
+
+
+def train_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _split(spark, folder)
+    train = churn_model.with_class_weights(train)
+    stats = [r.asDict() for r in churn_model.standardize_fit(train).orderBy("position").collect()]
+    return churn_model.logistic_coefficients(churn_model.fit_logistic(train, stats, train.count()))
+
+
+def train_random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted forest's shape and its test AUC."""
+    train, test = _split(spark, folder)
+    forest = churn_model.fit_forest(churn_model.with_class_weights(train))
+    rf = forest.stages[-1]
+    auc = churn_model.roc_auc(churn_model.churn_probability(forest, test).select("label", F.col("_p").alias("score")))
+    return auc.select(
+        F.lit("random_forest").alias("model"), F.lit(rf.getNumTrees).alias("num_trees"),
+        F.lit(rf.getOrDefault("maxDepth")).alias("max_depth"), F.lit(rf.totalNumNodes).alias("total_nodes"),
+        F.col("auc").alias("test_auc"),
+    )
+
+
+def feature_importances_job(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _split(spark, folder)
+    return churn_model.forest_importances(churn_model.fit_forest(churn_model.with_class_weights(train)))
+
+
+def _rule_evaluation(spark, folder):
+    return churn_model.rule_score_evaluation(_features(spark, folder), rule_churn_score_job(spark, folder))
+
+
+def roc_auc_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.roc_auc(_rule_evaluation(spark, folder))
+
+
+def _rule_predictions(spark, folder):
+    return _rule_evaluation(spark, folder).withColumn("prediction", F.when(F.col("score") >= 50, 1).otherwise(0))
+
+
+def confusion_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.confusion_matrix(_rule_predictions(spark, folder))
+
+
+def classification_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.classification_report(_rule_predictions(spark, folder))
+
+
+def select_best_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.train_churn_model(_features(spark, folder)).candidates
+
+
+def train_churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "churn-model")
+    churn_model.train_churn_model(_features(spark, folder), path)
+    _TRAINED[(spark.sparkContext.applicationId, folder)] = path
+    return churn_model.metadata_frame(spark, churn_model.load_metadata(spark, path))
+
+
+def score_churn_job(spark: SparkSession, folder: str) -> DataFrame:
+    path = _model_path(spark, folder)
+    out = scratch_path(spark, "churn-scores")
+    churn_model.score_churn(churn_model.load_model(path), _features(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_scoring_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_model.validate_scoring_rows(_raw(spark, folder).churn_requests).select(
+        "request_id", "customer_id", "accepted", "reasons")
+
+
+def score_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the churn request file to CSV (with a quarantine) and read the predictions back."""
+    model = churn_model.load_model(_model_path(spark, folder))
+    out = scratch_path(spark, "churn-requests")
+    churn_model.score_file(model, _raw(spark, folder).churn_requests, f"{out}/predictions", f"{out}/quarantine")
+    schema = "request_id long, customer_id long, churn_score double, risk_tier string, is_predicted_churned boolean"
+    return spark.read.schema(schema).option("header", True).csv(f"{out}/predictions")
