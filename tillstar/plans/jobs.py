@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
-from tillstar.plans import churn_model, customers, kpis, marts, views, warehouse
+from tillstar.plans import churn_model, customers, demand, kpis, marts, views, warehouse
 from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot
@@ -521,3 +521,33 @@ def score_file_job(spark: SparkSession, folder: str) -> DataFrame:
     churn_model.score_file(model, _raw(spark, folder).churn_requests, f"{out}/predictions", f"{out}/quarantine")
     schema = "request_id long, customer_id long, churn_score double, risk_tier string, is_predicted_churned boolean"
     return spark.read.schema(schema).option("header", True).csv(f"{out}/predictions")
+
+
+# ------------------------------------------------------------------- demand
+
+def extended_churn_features_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return demand.extended_churn_features(st.sales, st.customers, marts.churn_features(st.sales, st.customers, as_of), as_of)
+
+
+def demand_features_job(spark: SparkSession, folder: str, end=DEFAULT_AS_OF) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return demand.demand_features(st.sales, st.products, st.dates, end)
+
+
+def forecast_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.seasonal_naive_metrics(demand_features_job(spark, folder), "2025-10-02", "2025-10-31")
+
+
+def demand_forecast_job(spark: SparkSession, folder: str, end=DEFAULT_AS_OF) -> DataFrame:
+    feats = stabilize(demand_features_job(spark, folder, end))
+    return demand.demand_forecast(feats, end)
+
+
+def prediction_drift_job(spark: SparkSession, folder: str, baseline_as_of="2025-07-31", current_as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Drift of the rule-based churn score between two reporting dates."""
+    w = _raw(spark, folder)
+    early = w.fact_sales.filter(F.col("sale_date") <= F.lit(baseline_as_of).cast("date"))
+    base = views.rule_churn_score(early, w.dim_customer, baseline_as_of)
+    cur = views.rule_churn_score(w.fact_sales, w.dim_customer, current_as_of)
+    return demand.score_drift(base, cur)
