@@ -26,11 +26,12 @@ def _all_present(cols: Sequence[str]):
     return cond
 
 
-def clean_sales(fact: DataFrame, keep_anonymous: bool = False) -> DataFrame:
+def clean_sales(fact: DataFrame, keep_anonymous: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned sales lines.
 
     Drops rows missing the sale, store or product id or the sale date, and
-    (unless ``keep_anonymous``) anonymous sales. Impossible values become NULL:
+    (unless ``keep_anonymous``) anonymous sales; ``keep`` names extra source
+    columns to carry at the end. Impossible values become NULL:
     quantity and unit price at or below zero, negative gross and negative cost
     (so returns lose their cost). Discount percent outside 0..100 and negative
     discount amounts become 0. Payment method is upper-cased, NULL becoming
@@ -53,6 +54,7 @@ def clean_sales(fact: DataFrame, keep_anonymous: bool = False) -> DataFrame:
         "margin_amount",
         F.coalesce(F.upper("payment_method"), F.lit("UNKNOWN")).alias("payment_method"),
         F.coalesce(F.col("is_return"), F.lit(False)).alias("is_return"),
+        *keep,
     )
 
 
