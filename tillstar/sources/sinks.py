@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 
 def partitioned_sink(df: DataFrame, path: str, key: str, files_per_partition: int = 1,
-                     salt_col: str | None = None, max_records_per_file: int | None = None) -> None:
+                     salt_col: str | None = None, max_records_per_file: int | None = None,
+                     table: str | None = None) -> None:
     """Write ``df`` partitioned by ``key``, replacing only the partitions it writes.
 
     Rows are shuffled by (key, salt) so each partition value is written by
     ``files_per_partition`` tasks: one task per day for small data, several
     for large days (a hot day is split instead of landing on one task).
+    With ``table`` the data is also registered in the catalog (at ``path``), so
+    a date filter is pruned from catalog partitions without listing every folder.
     """
     if files_per_partition > 1:
         # A deterministic salt: a retried task must send each row where it went before.
@@ -24,7 +27,14 @@ def partitioned_sink(df: DataFrame, path: str, key: str, files_per_partition: in
     w = shuffled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
-    w.partitionBy(key).parquet(path)
+    w = w.partitionBy(key)
+    if table:
+        if df.sparkSession.catalog.tableExists(table):
+            w.format("parquet").insertInto(table, overwrite=True)
+        else:
+            w.format("parquet").option("path", path).saveAsTable(table)
+    else:
+        w.parquet(path)
 
 
 def partition_summary(spark, path: str, key: str = "sale_date") -> DataFrame:
