@@ -142,6 +142,12 @@ def _assembler(prefix: str = "") -> VectorAssembler:
     return VectorAssembler(inputCols=[f"{prefix}{f}" for f in FEATURES], outputCol="features")
 
 
+def _without_summary(model: PipelineModel) -> PipelineModel:
+    """A copy of a fitted pipeline; model types whose copy drops the training
+    summary (which holds the session) then stay serializable inside plans."""
+    return model.copy()
+
+
 def fit_logistic(train: DataFrame, stats_rows, n_train: int, c: float = LOGISTIC_C) -> PipelineModel:
     """Balanced L2 logistic regression on standardised features.
 
@@ -152,7 +158,7 @@ def fit_logistic(train: DataFrame, stats_rows, n_train: int, c: float = LOGISTIC
         featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (c * n_train),
         elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=LOGISTIC_MAX_ITER, tol=1e-12,
     )
-    return Pipeline(stages=[standardizer(stats_rows), _assembler("z_"), lr]).fit(train)
+    return _without_summary(Pipeline(stages=[standardizer(stats_rows), _assembler("z_"), lr]).fit(train))
 
 
 def fit_forest(train: DataFrame, seed: int = SEED) -> PipelineModel:
@@ -161,7 +167,7 @@ def fit_forest(train: DataFrame, seed: int = SEED) -> PipelineModel:
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=FOREST_TREES,
         maxDepth=FOREST_DEPTH, minInstancesPerNode=FOREST_MIN_LEAF, featureSubsetStrategy="sqrt", seed=seed,
     )
-    return Pipeline(stages=[_assembler(), rf]).fit(train)
+    return _without_summary(Pipeline(stages=[_assembler(), rf]).fit(train))
 
 
 def churn_probability(model: PipelineModel, frame: DataFrame) -> DataFrame:

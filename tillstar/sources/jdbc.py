@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # Rows per INSERT batch when reloading a table.
 RELOAD_BATCH_ROWS = 10_000
@@ -35,17 +34,19 @@ def jdbc_reload(df: DataFrame, url: str, table: str, batch_rows: int = RELOAD_BA
                 properties: Mapping[str, str] | None = None) -> int:
     """Empty ``table`` (truncate, keeping its definition) and insert every row in batches.
 
-    Returns the number of rows written, counted while writing. A rerun leaves
+    Returns the target's row count read back after the load. A rerun leaves
     the same contents.
     """
-    obs = Observation(f"jdbc_{table}")
     (
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.format("jdbc")
+        df.write.format("jdbc")
         .option("url", url).option("dbtable", table).option("truncate", "true")
         .option("batchsize", str(batch_rows)).options(**(properties or {}))
         .mode("overwrite").save()
     )
-    return int(obs.get["n"])
+    spark = df.sparkSession
+    back = spark.read.format("jdbc").option("url", url).options(**(properties or {})).option(
+        "query", f"SELECT COUNT(*) AS n FROM {table}").load()
+    return int(back.first()[0])
 
 
 def reload_star_schema(spark: SparkSession, tables: Mapping[str, DataFrame], url: str,

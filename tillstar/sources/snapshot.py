@@ -1,16 +1,16 @@
 """Dated Parquet snapshots: export source tables, discover a snapshot, load it.
 
 A snapshot is a folder ``<root>/<yyyy-MM-dd>/`` with one Parquet table (file or
-folder) per source table, named by the table. Row counts are taken with
-``observe`` while the data is written, so no table is scanned twice.
+folder) per source table, named by the table. Row counts are read back from
+what was written (for Parquet, from the files' footers), so they describe the
+stored result rather than the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType([
@@ -34,10 +34,9 @@ def snapshot_export(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     folder = dated_folder(root, run_date)
     manifest = []
     for name, df in tables.items():
-        obs = Observation(f"rows_{name}")
         path = f"{folder}/{name}"
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option("compression", "snappy").parquet(path)
-        manifest.append((name.lower(), int(obs.get["n"]), path))
+        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+        manifest.append((name.lower(), spark.read.parquet(path).count(), path))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
@@ -80,10 +79,9 @@ def snapshot_load(spark: SparkSession, root: str, run_date, namespace: str = "ra
     ensure_namespace(spark, namespace, location)
     out = []
     for stem, path in snapshot_discover(spark, root, run_date):
-        obs = Observation(f"load_{stem}")
-        df = spark.read.parquet(path)
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").saveAsTable(f"`{namespace}`.`{stem}`")
-        out.append((stem, int(obs.get["n"])))
+        table = f"`{namespace}`.`{stem}`"
+        spark.read.parquet(path).write.mode("overwrite").saveAsTable(table)
+        out.append((stem, spark.table(table).count()))
     return spark.createDataFrame(out, "table_name string, rows_loaded long")
 
 

@@ -15,9 +15,11 @@ recovery never double counts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,10 @@ CLEAN_SALES_SCHEMA = T.StructType([
 
 _SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
+# The per-group function runs in Python workers; ship it by value so that the
+# workers need only pandas and PySpark, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the earliest version of a sale the first time it is seen; later ones are dropped."""
