@@ -86,7 +86,8 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("scd_end_date").isNull())
 
 
-def scd2_point_in_time_join(sales: DataFrame, history: DataFrame, key: str = "product_id") -> DataFrame:
+def scd2_point_in_time_join(sales: DataFrame, history: DataFrame, key: str = "product_id",
+                            carry: Sequence[str] = ()) -> DataFrame:
     """Attach the version valid on each line's sale date (both ends inclusive).
 
     An equi-join on the product id with a range condition; the history is
@@ -102,7 +103,7 @@ def scd2_point_in_time_join(sales: DataFrame, history: DataFrame, key: str = "pr
     cond = (F.col(key) == F.col("_hk")) & F.col("sale_date").between(F.col("version_start"), F.col("_hend"))
     j = sales.join(h, cond, "left")
     return j.select(
-        "sale_id", "sale_date", key, "net_amount", "version_start",
+        "sale_id", "sale_date", key, "net_amount", *carry, "version_start",
         F.col("_unit_cost").alias("unit_cost"), F.col("_list_price").alias("list_price"),
         F.col("_category").alias("category"), F.col("_status").alias("status"),
     )

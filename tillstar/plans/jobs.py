@@ -144,6 +144,11 @@ def sales_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------- KPIs
 
+def price_realization_job(spark: SparkSession, folder: str) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return kpis.price_realization(st.sales, history.scd2_apply(st.raw.dim_product, st.raw.product_updates))
+
+
 def monthly_sales_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.monthly_sales_trend(_raw(spark, folder).fact_sales)
 

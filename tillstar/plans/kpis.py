@@ -10,6 +10,7 @@ from tillstar.functions.numeric import fraction, margin_pct, round_ratio
 from tillstar.functions.sqltext import cents, money_ratio
 from tillstar.operators.cleaning import CLEAN_SALES_SQL
 from tillstar.operators.dims import small_dimension
+from tillstar.operators.history import SCD2_APPLY_PRODUCTS_SQL, scd2_point_in_time_join
 from tillstar.plans import marts, views
 
 # Inventory movers: turnover above FAST_TURNOVER is fast, below SLOW_TURNOVER slow.
@@ -34,6 +35,32 @@ def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumn("_k", F.lit(1)).join(F.broadcast(right.withColumn("_k", F.lit(1))), "_k").drop("_k")
 
 
+def price_realization(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """How much of list price is realised: per product category and month, actual
+    gross against gross at the list price valid on each sale date.
+
+    Cleaned purchase lines are matched to the product version valid on their
+    sale date (a broadcast range join on the history), so a price change in
+    the middle of a month is priced correctly on each side of it. Lines
+    without quantity, gross, a valid version or a positive list price are left
+    out.
+    """
+    lines = scd2_point_in_time_join(
+        sales.filter(~F.col("is_return") & F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()),
+        history, carry=["quantity", "total_amount"],
+    ).filter(F.col("list_price") > 0)
+    g = lines.groupBy("category", month_start("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.sum("total_amount").alias("actual_gross"),
+        F.sum(F.col("quantity") * F.col("list_price")).cast("decimal(20,2)").alias("list_gross"),
+    )
+    return g.select(
+        "category", "month", "lines", "units", "actual_gross", "list_gross",
+        round_ratio("actual_gross", "list_gross", 2, 100).alias("realization_pct"),
+    )
+
+
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Net revenue and line count per month over all lines, returns included."""
     return fact.groupBy(month_start("sale_date").alias("month")).agg(
@@ -524,3 +551,22 @@ TOP_BOTTOM_N_SQL = " UNION ALL ".join([
     _top_bottom_sql("store", marts.STORE_PERFORMANCE_SQL, "store_id", "total_revenue"),
     _top_bottom_sql("product", marts.PRODUCT_PERFORMANCE_SQL, "product_id", "total_revenue"),
 ])
+
+
+def _price_realization_sql() -> str:
+    return f"""
+WITH h AS ({SCD2_APPLY_PRODUCTS_SQL}),
+l AS (
+  SELECT s.sale_date, s.quantity, s.total_amount, h.category, h.list_price
+  FROM ({CLEAN_SALES_SQL}) s JOIN h ON s.product_id = h.product_id
+   AND s.sale_date BETWEEN h.scd_start_date AND coalesce(h.scd_end_date, DATE '9999-12-31')
+  WHERE NOT s.is_return AND s.quantity IS NOT NULL AND s.total_amount IS NOT NULL AND h.list_price > 0)
+SELECT category, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS actual_gross,
+       CAST(sum(quantity * list_price) AS DECIMAL(20,2)) AS list_gross,
+       {money_ratio('sum(total_amount)', 'sum(quantity * list_price)', 2, 100)} AS realization_pct
+FROM l GROUP BY 1, 2
+"""
+
+
+PRICE_REALIZATION_SQL = _price_realization_sql()
