@@ -351,6 +351,33 @@ def assert_audit_passed(audit: DataFrame) -> None:
         raise DataQualityError("failing rules: " + ", ".join(f"{r.table_name}.{r.rule}" for r in bad))
 
 
+# ------------------------------------------------------ conform to a schema
+
+def conform_to_schema(df: DataFrame, schema, required: Sequence[str] = (), defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Type every row to a declared schema and list what it breaks.
+
+    Columns are cast with ``try_cast`` (a value that does not convert becomes
+    NULL and adds ``type_<column>``); absent columns get their default (or
+    NULL); a NULL in a ``required`` column adds ``not_null_<column>``. Output:
+    the schema's columns, ``failed_rules`` and ``accepted``.
+    """
+    defaults = dict(defaults or {})
+    typed, rules = [], []
+    for field in schema.fields:
+        name, dtype = field.name, field.dataType.simpleString()
+        if name in df.columns:
+            value = F.col(name).try_cast(dtype)
+            rules.append(F.when(F.col(name).isNotNull() & value.isNull(), F.lit(f"type_{name}")))
+        else:
+            value = F.lit(defaults.get(name)).cast(dtype)
+        typed.append((name, value))
+    for c in required:
+        value = dict(typed)[c]
+        rules.append(F.when(value.isNull(), F.lit(f"not_null_{c}")))
+    out = df.select(*[v.alias(n) for n, v in typed], F.array_compact(F.array(*rules)).alias("failed_rules"))
+    return out.withColumn("accepted", F.size("failed_rules") == 0)
+
+
 # ------------------------------------------------------------ conform rows
 
 CONFORM_NOT_NULL = DECLARED_NOT_NULL["fact_sales"]

@@ -70,17 +70,19 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{loc}")
 
 
-def snapshot_load(spark: SparkSession, root: str, run_date, namespace: str = "raw", location: str | None = None) -> DataFrame:
+def snapshot_load(spark: SparkSession, root: str, run_date, namespace: str = "raw", location: str | None = None,
+                  mode: str = "overwrite") -> DataFrame:
     """Replace each ``<namespace>.<table>`` with the snapshot's file, schema from the file.
 
-    Tables of the namespace absent from the snapshot are left alone. Returns
-    (table_name, rows_loaded).
+    ``mode`` may also be ``append`` or ``errorifexists``. Tables of the
+    namespace absent from the snapshot are left alone. Returns
+    (table_name, rows_loaded), the table's rows after the load.
     """
     ensure_namespace(spark, namespace, location)
     out = []
     for stem, path in snapshot_discover(spark, root, run_date):
         table = f"`{namespace}`.`{stem}`"
-        spark.read.parquet(path).write.mode("overwrite").saveAsTable(table)
+        spark.read.parquet(path).write.mode(mode).saveAsTable(table)
         out.append((stem, spark.table(table).count()))
     return spark.createDataFrame(out, "table_name string, rows_loaded long")
 
