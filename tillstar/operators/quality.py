@@ -77,18 +77,31 @@ def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str) -> DataF
 
 
 def check_foreign_keys(fact: DataFrame, rules: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Per (fact column, dimension, dimension key): orphan rows and distinct orphan keys."""
-    checked = fact.agg(F.count(F.lit(1)).alias("checked_rows"))
-    parts = []
-    for fk, dim, dim_key in rules:
-        o = orphan_keys(fact, fk, dim, dim_key).agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_keys"),
-        ).select(F.lit(fk).alias("fk_column"), "orphan_rows", "orphan_keys")
-        parts.append(o)
-    rows = _union(parts)
-    out = rows.withColumn("_k", F.lit(1)).join(F.broadcast(checked.withColumn("_k", F.lit(1))), "_k")
-    return out.select("fk_column", "checked_rows", "orphan_rows", "orphan_keys", (F.col("orphan_rows") == 0).alias("passed"))
+    """Per (fact column, dimension, dimension key): orphan rows and distinct orphan keys.
+
+    One pass over the fact serves every rule: each row contributes one
+    (column, key) pair per rule, reduced to counts on the map side; a single
+    anti join against the union of the dimensions' keys finds the orphans.
+    NULL keys are kept in the counts only to give the checked row total.
+    """
+    pairs = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("long").alias("key")) for fk, _, _ in rules])
+    counts = fact.select(F.inline(pairs)).groupBy("fk_column", "key").agg(F.count(F.lit(1)).alias("_rows"))
+    dims = _union(
+        dim.select(F.lit(fk).alias("fk_column"), F.col(k).cast("long").alias("key")).distinct()
+        for fk, dim, k in rules
+    )
+    orphans = counts.filter(F.col("key").isNotNull()).join(dims, ["fk_column", "key"], "left_anti")
+    per_rule = orphans.groupBy("fk_column").agg(
+        F.sum("_rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys"))
+    checked = counts.groupBy("fk_column").agg(F.sum("_rows").alias("checked_rows"))
+    names = fact.sparkSession.createDataFrame([(fk,) for fk, _, _ in rules], "fk_column string")
+    out = names.join(checked, "fk_column", "left").join(per_rule, "fk_column", "left")
+    return out.select(
+        "fk_column",
+        F.coalesce("checked_rows", F.lit(0)).cast("long").alias("checked_rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).cast("long").alias("orphan_keys"),
+    ).withColumn("passed", F.col("orphan_rows") == 0)
 
 
 # ----------------------------------------------------------- sales CHECKs
