@@ -28,3 +28,19 @@ def test_drift_detects_shift(spark):
     a = spark.range(100).select(F.lit(5).alias("churn_score"))
     b = spark.range(100).select(F.lit(95).alias("churn_score"))
     assert demand.score_drift(a, b).first().drifted
+
+
+def test_demand_grid_ignores_products_first_sold_after_end(spark):
+    import datetime as dt
+
+    from tillstar.plans.demand import demand_features
+    # made-up lines: product 1 sells before the end date, product 2 only after it
+    sales = spark.createDataFrame(
+        [(1, dt.date(2025, 10, 29), 3, False), (2, dt.date(2025, 11, 5), 4, False)],
+        "product_id long, sale_date date, quantity int, is_return boolean")
+    products = spark.createDataFrame([(1, "A", "S"), (2, "B", "S")], "product_id long, category string, season string")
+    dates = spark.createDataFrame([], "date_value date, day_of_week int, is_holiday boolean")
+    rows = demand_features(sales, products, dates, "2025-10-31").orderBy("date").collect()
+    assert [(r.product_id, str(r.date), r.units) for r in rows] == [
+        (1, "2025-10-29", 3), (1, "2025-10-30", 0), (1, "2025-10-31", 0)]
+    assert rows[-1].units_prev_7d == 3

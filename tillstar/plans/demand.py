@@ -70,7 +70,8 @@ def demand_features(sales: DataFrame, products: DataFrame, dates: DataFrame, end
     buys = sales.filter(~F.col("is_return"))
     daily = buys.groupBy("product_id", F.col("sale_date").alias("date")).agg(F.sum("quantity").alias("_u"))
     first = buys.groupBy("product_id").agg(F.min("sale_date").alias("_first"))
-    grid = first.select("product_id", F.explode(F.sequence("_first", enddate)).alias("date"))
+    # A product first sold after the end date has no grid days (sequence would count down).
+    grid = first.filter(F.col("_first") <= enddate).select("product_id", F.explode(F.sequence("_first", enddate)).alias("date"))
     d = grid.join(daily, ["product_id", "date"], "left").withColumn("units", F.coalesce(F.col("_u"), F.lit(0)).cast("long"))
     w = Window.partitionBy("product_id").orderBy("date")
     trailing = [F.coalesce(F.sum("units").over(w.rowsBetween(-n, -1)), F.lit(0)).cast("long").alias(f"units_prev_{n}d") for n in TRAILING_DAYS]
