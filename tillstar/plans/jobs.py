@@ -341,6 +341,10 @@ def loyalty_conversion_funnel_job(spark: SparkSession, folder: str) -> DataFrame
     return customers.loyalty_conversion_funnel(st.sales, st.raw.dim_customer)
 
 
+def customer_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(Staging.open(spark, folder).sales)
+
+
 def approx_daily_unique_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     w = _raw(spark, folder)
     return customers.approx_daily_unique_customers(w.fact_sales, w.dim_store)
