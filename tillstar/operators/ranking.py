@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.dims import small_dimension
 from tillstar.session import stabilize
 
 _LOCAL_MASK = (1 << 33) - 1
@@ -69,7 +70,7 @@ def global_rank(
         gbefore = Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)
         groups = groups.withColumn("_gstart", F.coalesce(F.sum("_gn").over(gbefore), F.lit(0)))
         cond = [out[c].eqNullSafe(groups[c]) for c in partition_cols]
-        out = out.join(groups.hint("broadcast"), cond).drop(*[groups[c] for c in partition_cols])
+        out = out.join(small_dimension(groups), cond).drop(*[groups[c] for c in partition_cols])
         rank = position - F.col("_gstart") + 1
         total = F.col("_gn")
     else:

@@ -201,7 +201,7 @@ def discount_response(fact: DataFrame, products: DataFrame) -> DataFrame:
     slopes = j.groupBy("category").agg(
         F.regr_slope(F.col("quantity").cast("double"), F.col("discount_pct").cast("double")).alias("slope"),
     )
-    out = cells.join(slopes.hint("broadcast"), cells["category"].eqNullSafe(slopes["category"]), "left")
+    out = cells.join(small_dimension(slopes), cells["category"].eqNullSafe(slopes["category"]), "left")
     return out.select(cells["category"], "discount_pct", "transaction_count", "units_sold", "avg_units", "slope")
 
 

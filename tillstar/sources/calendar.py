@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import as_date
+from tillstar.operators.dims import small_dimension
 
 # ISO day numbers (Monday 1) that count as the weekend.
 DEFAULT_WEEKEND_DAYS = (6, 7)
@@ -19,8 +20,8 @@ def calendar_dimension(spark: SparkSession, start, end, weekend_days: Sequence[i
 
     ``date_id`` is yyyyMMdd; the week is ISO; Monday is day 1; names are full
     English; the fiscal year and quarter equal the calendar's. ``holidays``
-    (columns ``holiday_date``, ``holiday_name``) marks holidays; it is joined as
-    a small broadcast table.
+    (columns ``holiday_date``, ``holiday_name``) marks holidays; it is broadcast
+    when its size is proven small.
     """
     s, e = as_date(start), as_date(end)
     days = spark.range(1).select(F.explode(F.sequence(s, e)).alias("date_value"))
@@ -42,7 +43,7 @@ def calendar_dimension(spark: SparkSession, start, end, weekend_days: Sequence[i
     )
     if holidays is None:
         return cal.withColumn("is_holiday", F.lit(False)).withColumn("holiday_name", F.lit(None).cast("string"))
-    h = F.broadcast(holidays.select(F.col("holiday_date").alias("date_value"), "holiday_name"))
+    h = small_dimension(holidays.select(F.col("holiday_date").alias("date_value"), "holiday_name"))
     return cal.join(h, "date_value", "left").select(
         *[c for c in cal.columns], F.col("holiday_name").isNotNull().alias("is_holiday"), "holiday_name",
     ).select("date_id", "date_value", "day_of_week", "day_name", "week_of_year", "month", "month_name", "quarter",

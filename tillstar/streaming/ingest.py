@@ -47,17 +47,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest version of a sale the first time it is seen; later ones are dropped."""
+    """Emit the earliest version of a sale the first time it is seen; later ones are dropped.
+
+    The group's rows arrive in Arrow chunks; only the earliest row so far is
+    kept, so even a sale repeated in millions of rows needs one chunk of memory.
+    """
     if state.exists:
         for _ in batches:
             pass
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        cand = pdf.loc[[pdf["_version"].idxmin()]]
+        if best is None or cand["_version"].iloc[0] < best["_version"].iloc[0]:
+            best = cand
+    if best is None:
         return
-    first = pdf.sort_values("_version").head(1)
     state.update((True,))
-    yield first.drop(columns=["_version"])
+    yield best.drop(columns=["_version"])
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
