@@ -68,8 +68,8 @@ def test_warehouse_build_layers(spark, sf0001, scratch):
     out = warehouse.warehouse_build(spark, sf0001, scratch, namespaces=("raw_w", "stg_w", "marts_w"))
     layers = {r.object_name: r.layer for r in out.collect()}
     assert sum(1 for v in layers.values() if v == "marts") == 6
-    assert _same_rows(spark.table("stg_w.clean_sales"), jobs.clean_sales_job(spark, sf0001))
-    assert _same_rows(spark.table("stg_w.clean_products"), jobs.clean_products_job(spark, sf0001))
+    for view in warehouse.STAGING_VIEWS:
+        assert _same_rows(spark.table(f"stg_w.{view}"), getattr(jobs, view + "_job")(spark, sf0001)), view
     for m in warehouse.MART_NAMES:
         cols = spark.table(f"marts_w.{m}").columns
         assert ("_loaded_at" in cols) == (m != "product_performance")

@@ -86,6 +86,14 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("scd_end_date").isNull())
 
 
+def publish_product_history(history: DataFrame, history_path: str, current_path: str) -> None:
+    """Store the history as its own table (sorted by product and start date) and
+    the open versions as the product dimension the marts read."""
+    stable = history.repartition("product_id").sortWithinPartitions("product_id", "scd_start_date")
+    stable.write.mode("overwrite").parquet(history_path)
+    current_versions(history).write.mode("overwrite").parquet(current_path)
+
+
 def scd2_point_in_time_join(sales: DataFrame, history: DataFrame, key: str = "product_id",
                             carry: Sequence[str] = ()) -> DataFrame:
     """Attach the version valid on each line's sale date (both ends inclusive).

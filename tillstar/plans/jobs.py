@@ -287,9 +287,15 @@ def data_quality_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the fact into a conformed table and a quarantine; report every row from what was stored."""
     w = _raw(spark, folder)
     checked = quality.conform_sales(w.fact_sales, w.dim_store, w.dim_product, w.dim_customer)
-    return checked.select("sale_id", "updated_at", "accepted", "failed_rules")
+    root = scratch_path(spark, "conform")
+    quality.write_conformed(checked, f"{root}/conformed", f"{root}/quarantine")
+    accepted = spark.read.parquet(f"{root}/conformed").select(
+        "sale_id", "updated_at", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("failed_rules"))
+    rejected = spark.read.parquet(f"{root}/quarantine").select("sale_id", "updated_at", "accepted", "failed_rules")
+    return accepted.unionByName(rejected)
 
 
 def check_freshness_job(spark: SparkSession, folder: str, now="2025-11-01 05:00:00") -> DataFrame:
@@ -303,8 +309,12 @@ def late_arrival_audit_job(spark: SparkSession, folder: str, lookback_days: int
 # ------------------------------------------------------------------ history
 
 def scd2_apply_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product history, stored as its own table with the current versions published beside it."""
     w = _raw(spark, folder)
-    return history.scd2_apply(w.dim_product, w.product_updates)
+    root = scratch_path(spark, "product-history")
+    history.publish_product_history(history.scd2_apply(w.dim_product, w.product_updates),
+                                    f"{root}/product_history", f"{root}/dim_product_current")
+    return spark.read.parquet(f"{root}/product_history")
 
 
 def scd2_point_in_time_join_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,17 +323,30 @@ def scd2_point_in_time_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd1_upsert_stores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the store dimension to a working table, apply the changes in place, read it back."""
     w = _raw(spark, folder)
-    return history.scd1_upsert(w.dim_store, w.store_updates)
+    path = scratch_path(spark, "stores") + "/dim_store"
+    w.dim_store.write.parquet(path)
+    incremental.replace_table(history.scd1_upsert(spark.read.parquet(path), w.store_updates), path)
+    return spark.read.parquet(path)
 
 
 def conformed_star_job(spark: SparkSession, folder: str) -> DataFrame:
-    return history.conformed_sales(_raw(spark, folder).fact_sales)
+    """The conformed fact, stored partitioned by sale month and read back."""
+    path = scratch_path(spark, "conformed") + "/fct_sales"
+    history.write_conformed_sales(history.conformed_sales(_raw(spark, folder).fact_sales), path)
+    cols = ["sale_key", "sale_id", "date_id", "sale_month", "store_id", "product_id", "customer_id", "quantity",
+            "net_amount", "cost_amount", "margin_amount", "is_return"]
+    return spark.read.parquet(path).select(*cols)
 
 
 def refresh_customer_lifetime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the customer dimension to a working table, replace it with the refreshed rows, read it back."""
     w = _raw(spark, folder)
-    return history.refresh_customer_lifetime(w.dim_customer, w.fact_sales)
+    path = scratch_path(spark, "customers") + "/dim_customer"
+    w.dim_customer.write.parquet(path)
+    incremental.replace_table(history.refresh_customer_lifetime(spark.read.parquet(path), w.fact_sales), path)
+    return spark.read.parquet(path)
 
 
 def check_scd_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,8 +542,10 @@ def score_churn_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_scoring_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return churn_model.validate_scoring_rows(_raw(spark, folder).churn_requests).select(
-        "request_id", "customer_id", "accepted", "reasons")
+    """Validate the scoring requests; rejected ones (with reasons) go to a quarantine table."""
+    checked = stabilize(churn_model.validate_scoring_rows(_raw(spark, folder).churn_requests))
+    checked.filter("NOT accepted").write.parquet(scratch_path(spark, "request-quarantine"))
+    return checked.select("request_id", "customer_id", "accepted", "reasons")
 
 
 def score_file_job(spark: SparkSession, folder: str) -> DataFrame:
