@@ -135,3 +135,36 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 # Reference SQL of the nightly extract for run date 2025-10-31.
 INCREMENTAL_EXTRACT_SQL = "SELECT * FROM fact_sales WHERE sale_date >= DATE '2025-10-29'"
+
+
+# Buckets of a stored product mart: a refresh rewrites only the buckets its batch touches.
+PRODUCT_MART_BUCKETS = 64
+
+
+def _product_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("product_id")), F.lit(buckets)).cast("int")
+
+
+def write_product_mart(mart: DataFrame, path: str, buckets: int = PRODUCT_MART_BUCKETS) -> None:
+    """Store the product mart hash-partitioned into ``buckets`` folders by product id."""
+    mart.withColumn("product_bucket", _product_bucket(buckets)).repartition("product_bucket").write.mode(
+        "overwrite").option("partitionOverwriteMode", "static").partitionBy("product_bucket").parquet(path)
+
+
+def refresh_product_mart_in_place(spark: SparkSession, path: str, batch: DataFrame, products: DataFrame,
+                                  buckets: int = PRODUCT_MART_BUCKETS) -> DataFrame:
+    """Add a batch to a stored, bucketed product mart, rewriting only the touched buckets.
+
+    Only the buckets holding products of the batch are read (partition pruning
+    through the semi join) and written back (dynamic partition overwrite);
+    all other stored files stay untouched. Returns the rows written.
+    """
+    touched = small_dimension(
+        batch.filter(~F.col("is_return")).select(_product_bucket(buckets).alias("product_bucket")).distinct())
+    stored = spark.read.parquet(path)
+    in_touched = stored.join(touched, "product_bucket", "left_semi").drop("product_bucket")
+    refreshed = refresh_product_performance(in_touched, batch, products)
+    rows = stabilize(refreshed.withColumn("product_bucket", _product_bucket(buckets)))
+    rows.repartition("product_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "product_bucket").parquet(path)
+    return rows.drop("product_bucket")

@@ -13,9 +13,10 @@ from tillstar.operators.incremental import (
     incremental_append,
     incremental_extract,
     refresh_daily_trends,
-    refresh_product_performance,
+    refresh_product_mart_in_place,
     replace_table,
     write_extract,
+    write_product_mart,
 )
 from tillstar.operators.quality import reconcile_tables
 from tillstar.plans.marts import daily_sales_trends, product_performance
@@ -57,7 +58,7 @@ def build_state(spark: SparkSession, state: WarehouseState, sales: DataFrame, di
     w.parquet(state.sales)
     stored = clean_sales(spark.read.parquet(state.sales))
     daily_sales_trends(stored, clean_dates(dim_date)).write.mode("overwrite").parquet(state.daily)
-    product_performance(stored, clean_products(dim_product)).write.mode("overwrite").parquet(state.products)
+    write_product_mart(product_performance(stored, clean_products(dim_product)), state.products)
 
 
 def _matches(r: DataFrame) -> DataFrame:
@@ -85,14 +86,15 @@ def nightly_refresh(spark: SparkSession, state: WarehouseState, source: DataFram
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
     replace_table(refresh_daily_trends(spark.read.parquet(state.daily), stored_sales, batch, dates), state.daily)
-    replace_table(refresh_product_performance(spark.read.parquet(state.products), batch, products), state.products)
+    refresh_product_mart_in_place(spark, state.products, batch, products)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
     sales_table = spark.read.parquet(state.sales)
     checks = [
         ("sales_table", reconcile_tables(sales_table.select(*source.columns), dedup_latest(source), ["sale_id"])),
         ("daily_sales_trends", reconcile_tables(spark.read.parquet(state.daily), daily_sales_trends(stored_sales, dates), ["sale_date"])),
-        ("product_performance", reconcile_tables(spark.read.parquet(state.products), product_performance(stored_sales, products), ["product_id"])),
+        ("product_performance", reconcile_tables(spark.read.parquet(state.products).drop("product_bucket"),
+                                                product_performance(stored_sales, products), ["product_id"])),
     ]
     out = None
     for name, r in checks:
