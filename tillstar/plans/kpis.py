@@ -108,7 +108,7 @@ def region_store_type_sales(fact: DataFrame, stores: DataFrame) -> DataFrame:
     dim = small_dimension(stores.select("store_id", "region", "store_type"))
     g = per_store.join(dim, "store_id", "inner").groupBy("region", "store_type").agg(
         F.countDistinct("store_id").alias("num_stores"),
-        F.sum("r").alias("total_revenue"),
+        F.sum("r").cast("decimal(20,2)").alias("total_revenue"),
         F.sum("n").alias("transaction_count"),
     )
     return g.select(
@@ -309,8 +309,8 @@ def period_and_weekday_sales(daily: DataFrame) -> DataFrame:
     """The daily mart rolled up by ISO week, by month and by day of week."""
     def roll(grain: str, period):
         return daily.groupBy(F.lit(grain).alias("grain"), period.alias("period")).agg(
-            F.sum("daily_revenue").alias("revenue"), F.sum("daily_units").alias("units"),
-            F.sum("daily_profit").alias("profit"), F.sum("transaction_count").alias("transactions"),
+            F.sum("daily_revenue").cast("decimal(20,2)").alias("revenue"), F.sum("daily_units").alias("units"),
+            F.sum("daily_profit").cast("decimal(20,2)").alias("profit"), F.sum("transaction_count").alias("transactions"),
             F.count(F.lit(1)).alias("days"),
         )
 
@@ -328,7 +328,7 @@ def period_and_weekday_sales(daily: DataFrame) -> DataFrame:
 def customer_segment_mix(clv: DataFrame) -> DataFrame:
     """Customers and lifetime revenue per value segment and membership, with revenue share."""
     g = clv.groupBy("customer_segment", "loyalty_member").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("lifetime_value").alias("revenue"),
+        F.count(F.lit(1)).alias("customers"), F.sum("lifetime_value").cast("decimal(20,2)").alias("revenue"),
     )
     total = F.sum("revenue").over(Window.partitionBy())
     return g.select(

@@ -130,8 +130,8 @@ def regional_sales(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
         pre.join(sdim, "store_id", "left").join(pdim, "product_id", "left")
         .groupBy("region", "store_name", "product_category", "year_month")
         .agg(
-            F.sum("r").alias("total_revenue"), F.sum("u").cast("long").alias("total_units_sold"),
-            F.sum("p").alias("total_profit"), F.sum("n").alias("transaction_count"),
+            F.sum("r").cast("decimal(20,2)").alias("total_revenue"), F.sum("u").cast("long").alias("total_units_sold"),
+            F.sum("p").cast("decimal(20,2)").alias("total_profit"), F.sum("n").alias("transaction_count"),
         )
     )
     w = Window.partitionBy("region").orderBy(
