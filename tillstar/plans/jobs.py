@@ -149,6 +149,11 @@ def price_realization_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.price_realization(st.sales, history.scd2_apply(st.raw.dim_product, st.raw.product_updates))
 
 
+def store_closure_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    st = Staging.open(spark, folder)
+    return kpis.store_closure_impact(st.sales, st.raw.dim_store)
+
+
 def monthly_sales_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.monthly_sales_trend(_raw(spark, folder).fact_sales)
 

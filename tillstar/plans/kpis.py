@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF, as_date, iso_week_start, month_start
 from tillstar.functions.numeric import fraction, margin_pct, round_ratio
-from tillstar.functions.sqltext import cents, money_ratio
+from tillstar.functions.sqltext import cents, money_ratio, rdiv
 from tillstar.operators.cleaning import CLEAN_SALES_SQL
 from tillstar.operators.dims import small_dimension
 from tillstar.operators.history import SCD2_APPLY_PRODUCTS_SQL, scd2_point_in_time_join
@@ -61,6 +61,47 @@ def price_realization(sales: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+# Days before a store's closing date that its final performance is measured over.
+CLOSURE_WINDOW_DAYS = 90
+
+
+def store_closure_impact(sales: DataFrame, stores: DataFrame, window_days: int = CLOSURE_WINDOW_DAYS) -> DataFrame:
+    """Closed stores: revenue in the days before closing against same-region peers.
+
+    For every store with a closing date: revenue and purchase lines in the
+    ``window_days`` before it closed, the mean revenue of the other stores of
+    its region that sold in the same window, the ratio of the two (percent,
+    two places) and the lines dated after closing. Both joins are with
+    broadcast, dimension-sized tables, so the fact is never shuffled for them.
+    """
+    closed = small_dimension(stores.filter(F.col("closing_date").isNotNull()).select(
+        F.col("store_id").alias("closed_store_id"), F.col("region").alias("closed_region"), "closing_date"))
+    regions = small_dimension(stores.select("store_id", "region"))
+    s = sales.filter(~F.col("is_return")).join(regions, "store_id", "inner")
+    in_window = s.region.eqNullSafe(closed.closed_region) & F.col("sale_date").between(
+        F.date_sub("closing_date", window_days), F.date_sub("closing_date", 1))
+    per = s.join(closed, in_window, "inner").groupBy("closed_store_id", "store_id").agg(
+        F.sum("net_amount").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
+    own = per.filter(F.col("store_id") == F.col("closed_store_id")).select(
+        "closed_store_id", F.col("_rev").alias("revenue_before"), F.col("_lines").alias("lines_before"))
+    peers = per.filter(F.col("store_id") != F.col("closed_store_id")).groupBy("closed_store_id").agg(
+        F.count(F.lit(1)).alias("peer_stores"),
+        F.try_divide(F.sum("_rev").cast("decimal(24,2)"), F.count(F.lit(1)).cast("decimal(20,0)")).alias("_peer"))
+    after = s.join(closed, (F.col("store_id") == F.col("closed_store_id")) & (F.col("sale_date") > F.col("closing_date")),
+                   "inner").groupBy("closed_store_id").agg(F.count(F.lit(1)).alias("lines_after_closing"))
+    j = closed.join(own, "closed_store_id", "left").join(peers, "closed_store_id", "left").join(after, "closed_store_id", "left")
+    return j.select(
+        F.col("closed_store_id").alias("store_id"), F.col("closed_region").alias("region"), "closing_date",
+        F.coalesce("revenue_before", F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("revenue_before"),
+        F.coalesce("lines_before", F.lit(0)).cast("long").alias("lines_before"),
+        F.coalesce("peer_stores", F.lit(0)).cast("long").alias("peer_stores"),
+        F.col("_peer").cast("double").alias("peer_avg_revenue"),
+        F.round(F.try_divide(F.coalesce("revenue_before", F.lit(0)).cast("decimal(24,2)") * 100, F.col("_peer")), 2)
+        .cast("double").alias("revenue_vs_peers_pct"),
+        F.coalesce("lines_after_closing", F.lit(0)).cast("long").alias("lines_after_closing"),
+    )
+
+
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Net revenue and line count per month over all lines, returns included."""
     return fact.groupBy(month_start("sale_date").alias("month")).agg(
@@ -570,3 +611,23 @@ FROM l GROUP BY 1, 2
 
 
 PRICE_REALIZATION_SQL = _price_realization_sql()
+
+STORE_CLOSURE_IMPACT_SQL = f"""
+WITH s AS (SELECT x.*, d.region FROM ({CLEAN_SALES_SQL}) x JOIN dim_store d ON x.store_id = d.store_id WHERE NOT x.is_return),
+c AS (SELECT store_id AS closed_store_id, region AS closed_region, closing_date FROM dim_store WHERE closing_date IS NOT NULL),
+per AS (
+  SELECT c.closed_store_id, s.store_id, sum(s.net_amount) AS rev, count(*) AS lines
+  FROM s JOIN c ON s.region IS NOT DISTINCT FROM c.closed_region
+   AND s.sale_date BETWEEN c.closing_date - INTERVAL 90 DAY AND c.closing_date - INTERVAL 1 DAY
+  GROUP BY 1, 2),
+own AS (SELECT closed_store_id, rev, lines FROM per WHERE store_id = closed_store_id),
+peers AS (SELECT closed_store_id, count(*) AS n, sum(rev) AS tot FROM per WHERE store_id <> closed_store_id GROUP BY 1),
+aft AS (SELECT c.closed_store_id, count(*) AS n FROM s JOIN c ON s.store_id = c.closed_store_id AND s.sale_date > c.closing_date GROUP BY 1)
+SELECT c.closed_store_id AS store_id, c.closed_region AS region, c.closing_date,
+       CAST(coalesce(own.rev, 0) AS DECIMAL(20,2)) AS revenue_before, coalesce(own.lines, 0) AS lines_before,
+       coalesce(peers.n, 0) AS peer_stores,
+       CAST(peers.tot AS DOUBLE) / peers.n AS peer_avg_revenue,
+       {rdiv(cents('coalesce(own.rev, 0)') + ' * peers.n * 100', cents('peers.tot'), 2)} AS revenue_vs_peers_pct,
+       coalesce(aft.n, 0) AS lines_after_closing
+FROM c LEFT JOIN own USING (closed_store_id) LEFT JOIN peers USING (closed_store_id) LEFT JOIN aft USING (closed_store_id)
+"""
