@@ -154,6 +154,10 @@ def store_closure_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.store_closure_impact(st.sales, st.raw.dim_store)
 
 
+def payment_method_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.payment_method_mix(_raw(spark, folder).fact_sales)
+
+
 def monthly_sales_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.monthly_sales_trend(_raw(spark, folder).fact_sales)
 

@@ -102,6 +102,30 @@ def store_closure_impact(sales: DataFrame, stores: DataFrame, window_days: int =
     )
 
 
+# Payment methods a till should send, upper-cased.
+PAYMENT_METHODS = ("CASH", "CREDIT CARD", "DEBIT CARD", "MOBILE PAY")
+
+
+def payment_method_mix(fact: DataFrame, methods=PAYMENT_METHODS) -> DataFrame:
+    """Monthly revenue and lines per normalised payment method, with each one's revenue share.
+
+    Values are trimmed and upper-cased; anything else becomes ``OTHER`` and a
+    missing value ``UNKNOWN``, so case and blank variants of one method count
+    together while unexpected values stay visible.
+    """
+    norm = F.upper(F.trim(F.col("payment_method")))
+    method = F.when(F.col("payment_method").isNull(), "UNKNOWN").when(norm.isin(*methods), norm).otherwise("OTHER")
+    g = fact.filter((F.col("is_return") == F.lit(False)) & F.col("sale_date").isNotNull()).groupBy(
+        month_start("sale_date").alias("month"), method.alias("payment_method")).agg(
+        F.sum("net_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    # One row per month and method: a month's window holds at most six rows.
+    total = F.sum("revenue").over(Window.partitionBy("month"))
+    return g.select(
+        "month", "payment_method", "revenue", "lines",
+        F.try_divide(F.col("revenue").cast("decimal(24,2)"), total.cast("decimal(24,2)")).cast("double").alias("revenue_share"),
+    )
+
+
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Net revenue and line count per month over all lines, returns included."""
     return fact.groupBy(month_start("sale_date").alias("month")).agg(
@@ -631,3 +655,17 @@ SELECT c.closed_store_id AS store_id, c.closed_region AS region, c.closing_date,
        coalesce(aft.n, 0) AS lines_after_closing
 FROM c LEFT JOIN own USING (closed_store_id) LEFT JOIN peers USING (closed_store_id) LEFT JOIN aft USING (closed_store_id)
 """
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH g AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month,
+         CASE WHEN payment_method IS NULL THEN 'UNKNOWN'
+              WHEN upper(trim(payment_method)) IN ('CASH', 'CREDIT CARD', 'DEBIT CARD', 'MOBILE PAY') THEN upper(trim(payment_method))
+              ELSE 'OTHER' END AS payment_method,
+         sum(net_amount) AS revenue, count(*) AS lines
+  FROM fact_sales WHERE is_return = false AND sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, payment_method, revenue, lines,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END AS revenue_share
+FROM g
+"""
