@@ -7,6 +7,8 @@ cleaned data, and hand the frames to the operators.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -292,7 +294,16 @@ def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_quality_audit(_tables(spark, folder, STAR_TABLES))
+    """Every declared test; when an error rule fails, the run is flagged failed in the log.
+
+    Pipelines that must stop on failure call ``quality.assert_audit_passed``.
+    """
+    audit = stabilize(quality.data_quality_audit(_tables(spark, folder, STAR_TABLES)))
+    try:
+        quality.assert_audit_passed(audit)
+    except quality.DataQualityError as failure:
+        logging.getLogger("tillstar.quality").error("data quality audit failed: %s", failure)
+    return audit
 
 
 def conform_sales_job(spark: SparkSession, folder: str) -> DataFrame:
