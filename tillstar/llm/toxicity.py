@@ -45,95 +45,124 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_labelled: int = 16_000,
+    max_words: int = 2_000,
     swap_penalty: float = 1.0,
     least_z: float = 4.0,
 ) -> ToxicityModel:
     """Fit on the labelled documents.
 
-    At most ``max_labelled`` labels are used, picked by a hash of the id, which
-    bounds what reaches the driver; the texts behind them are read whole. Words
-    count as telling if their shares among toxic and other texts differ by
-    ``least_z`` standard errors. Rare toxic texts weigh more in the fit. Rows with a null id or label are left out. With
-    no labels, or labels of one kind, the model gives that kind's share alone.
+    At most ``max_labelled`` labels are used, picked by a hash of the id; the texts
+    behind them are read whole. Words count as telling if their shares among toxic
+    and other texts differ by ``least_z`` standard errors; Spark counts them, and
+    the driver gets the ``max_words`` most telling ones and, per text, which of
+    them it has. Rare toxic texts weigh more in the fit. Rows with a null id or
+    label are left out. With no labels, or labels of one kind, the model gives that
+    kind's share alone.
     """
-    picked = (
+    picked = F.broadcast(
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         .dropna()
         .dropDuplicates()
         .orderBy(F.xxhash64("id"), "id", "label")
         .limit(max_labelled)
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(picked), "id").select("label", "text").mapInArrow(_distinct_words, "label int, words binary").toArrow()
-    return _fit(rows["label"].to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in rows["words"]], swap_penalty, least_z)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id").select("label", "text")
+
+    # A row for each word of a batch, and one under the null word that counts the texts.
+    counts = texts.mapInArrow(_word_counts, "word long, seen long, toxic long").groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    counts = counts.filter("word is null or seen >= 3").checkpoint()
+    n, toxic = next(iter(counts.filter("word is null").select("seen", "toxic").collect()), (0, 0))
+    if toxic in (0, n):
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((toxic + 0.5) / (n - toxic + 0.5))) if n else -3.0)
+    share = (F.col("seen") + 1) / (n + 2)
+    z = F.abs(F.col("toxic") / toxic - (F.col("seen") - F.col("toxic")) / (n - toxic)) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
+    telling = counts.filter("word is not null").select("word", z.alias("z")).filter(F.col("z") >= least_z).orderBy(F.desc("z"), "word").limit(max_words).collect()
+    identity = [_word_hashes(g) for g in IDENTITY_TERMS]
+    telling = np.union1d(np.array([r.word for r in telling], np.int64).view(np.uint64), np.concatenate(identity))
+
+    def present(batches):
+        for batch in batches:
+            for part in words.slices(batch, "text"):
+                text, word = _present(words.split(part["text"], "alphanumeric", lower=True), telling)
+                ends = np.searchsorted(text, np.arange(len(part) + 1))
+                found = [word[a:b].astype(np.int32).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.record_batch([part["label"], pa.array(found, pa.binary())], ["label", "words"])
+
+    rows = texts.mapInArrow(present, "label int, words binary").toArrow()
+    x = np.zeros((len(rows), len(telling) + 1), np.float32)
+    x[:, -1] = 1
+    for i, found in enumerate(rows["words"]):
+        x[i, np.frombuffer(found.as_py(), np.int32)] = 1
+    y = (rows["label"].to_numpy() > 0).astype(np.float32)
+    w = _fit(x, y, [np.searchsorted(telling, g) for g in identity], swap_penalty)
+    return ToxicityModel(telling, w[:-1], float(w[-1]))
 
 
-def _distinct_words(batches):
+def _word_counts(batches):
+    """Texts that have each word, and how many of them are toxic."""
     for batch in batches:
-        for part in words.slices(batch, "text"):
+        for part in words.slices(batch, "text", 16 << 20):
             w = words.split(part["text"], "alphanumeric", lower=True)
-            found = [np.unique(w.hash[a:b]).tobytes() for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
-            yield pa.record_batch([part["label"], pa.array(found, pa.binary())], ["label", "words"])
+            toxic = part["label"].to_numpy() > 0
+            order = np.lexsort((owner := w.text_of(), w.hash))
+            h, owner = w.hash[order], owner[order]
+            new_word = np.diff(h, prepend=~h[:1]) != 0
+            once = new_word | (np.diff(owner, prepend=-1) != 0)
+            h, owner = h[once], owner[once]
+            first = np.flatnonzero(np.diff(h, prepend=~h[:1]))
+            seen = np.diff(first, append=len(h))
+            of_toxic = np.add.reduceat(toxic[owner].astype(np.int64), first) if len(h) else seen
+            yield pa.record_batch(
+                [
+                    pa.array([None, *h[first].view(np.int64).tolist()], pa.int64()),
+                    pa.array(np.append(len(part), seen), pa.int64()),
+                    pa.array(np.append(toxic.sum(), of_toxic), pa.int64()),
+                ],
+                ["word", "seen", "toxic"],
+            )
 
 
 def _word_hashes(terms) -> np.ndarray:
     return words.split(pa.array(list(terms)), "alphanumeric", lower=True).hash
 
 
-def _fit(labels: np.ndarray, texts: list[np.ndarray], swap_penalty: float, least_z: float) -> ToxicityModel:
-    y = (labels > 0).astype(float)
-    n, toxic = len(y), float(y.sum())
-    none = np.zeros(0, np.uint64), np.zeros(0)
-    if toxic in (0.0, float(n)):
-        return ToxicityModel(*none, float(np.log((toxic + 0.5) / (n - toxic + 0.5))) if n else -3.0)
-
-    # Telling words, by the difference between two shares; identity terms always take part.
-    found, at = np.unique(np.concatenate(texts), return_inverse=True)
-    owner = np.repeat(np.arange(n), [len(t) for t in texts])
-    seen = np.bincount(at, minlength=len(found))
-    seen_toxic = np.bincount(at, weights=y[owner], minlength=len(found))
-    share = (seen + 1) / (n + 2)
-    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
-    z = np.abs(seen_toxic / toxic - (seen - seen_toxic) / (n - toxic)) / error
-    groups = [_word_hashes(g) for g in IDENTITY_TERMS]
-    identity = np.concatenate(groups)
-    telling = np.union1d(found[(z >= least_z) & (seen >= 3)], identity)
-
-    k = np.searchsorted(telling, found)
-    k = np.where((k < len(telling)) & (telling[np.minimum(k, len(telling) - 1)] == found), k, -1)[at]
-    x = np.zeros((n, len(telling) + 1), np.float32)
-    x[owner[k >= 0], k[k >= 0]] = 1
-    x[:, -1] = 1
+def _present(w: words.Words, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text number with each telling word it has, once, in order."""
+    k = np.minimum(np.searchsorted(telling, w.hash), len(telling) - 1)
+    hit = np.flatnonzero(telling[k] == w.hash)
+    once = np.unique(w.text_of()[hit] * len(telling) + k[hit])
+    return once // len(telling), once % len(telling)
+
 
+def _fit(x: np.ndarray, y: np.ndarray, identity: list[np.ndarray], swap_penalty: float) -> np.ndarray:
+    """Weights of the logistic regression, by Newton's method; the last column of ``x`` is constant."""
+    n, toxic = len(y), float(y.sum())
     # Each labelled text with an identity term, against itself with the next term of the set.
-    changes = np.zeros((len(telling) + 1,) * 2)
-    for group in groups:
-        where = np.searchsorted(telling, group)
-        for a, b in zip(where, np.roll(where, -1), strict=True):
+    changes = np.zeros((x.shape[1],) * 2)
+    for group in identity:
+        for a, b in zip(group, np.roll(group, -1), strict=True):
             swapped = 1 + float(x[:, a].sum())
             changes[[a, b], [a, b]] += swapped
             changes[[a, b], [b, a]] -= swapped
-
-    # Newton's method; the ridge keeps weights finite when the classes separate.
-    ridge = np.full(x.shape[1], 0.02)
+    ridge = np.full(x.shape[1], 0.02)  # keeps weights finite when the classes separate
     ridge[-1] = 1e-6
     fixed = np.diag(ridge) + swap_penalty * changes
+    weight = np.where(y > 0, np.sqrt((n - toxic) / toxic), 1.0).astype(np.float32)
+    loss = lambda v: weight @ (np.logaddexp(0, x @ v) - y * (x @ v)) + v @ fixed @ v / 2
     w = np.zeros(x.shape[1])
     w[-1] = np.log(toxic / (n - toxic))
-    weight = np.where(y > 0, np.sqrt((n - toxic) / toxic), 1.0)  # so that rare toxic texts count
-    loss = lambda v: weight @ (np.logaddexp(0, x @ v) - y * (x @ v)) + v @ fixed @ v / 2
     now = loss(w)
     for _ in range(100):
         p = 1 / (1 + np.exp(-(x @ w)))
         slope = x.T @ (weight * (p - y)) + fixed @ w
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + fixed, slope)
-        scale = 1.0
+        curve = (x * (weight * p * (1 - p)).astype(np.float32)[:, None]).T @ x + fixed
+        step, scale = np.linalg.solve(curve, slope), 1.0
         while (new := loss(w - scale * step)) > now and scale > 1e-6:
             scale /= 2
         if now - new < 1e-7 * n:
             break
         w, now = w - scale * step, new
-    return ToxicityModel(telling, w[:-1], float(w[-1]))
+    return w
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -146,10 +175,8 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
             w = words.split(part["text"], "alphanumeric", lower=True)
             total = np.full(len(part), model.constant)
             if len(model.words):
-                k = np.minimum(np.searchsorted(model.words, w.hash), len(model.words) - 1)
-                hit = np.flatnonzero(model.words[k] == w.hash)
-                once = np.unique(w.text_of()[hit] * len(model.words) + k[hit])
-                np.add.at(total, once // len(model.words), model.weights[once % len(model.words)])
+                owner, word = _present(w, model.words)
+                np.add.at(total, owner, model.weights[word])
             out.append(1 / (1 + np.exp(-total)))
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
