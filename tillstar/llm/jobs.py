@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import toxicity
+from tillstar.llm import near_duplicates, toxicity
 from tillstar.sources.tables import read_table
 
 
@@ -23,3 +23,9 @@ def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(_bucket("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
         toxicity.toxicity_score("text", model).alias("score"),
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents on four-word shingles and mark the one of each group to keep."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
