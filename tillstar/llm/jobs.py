@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import near_duplicates, toxicity
+from tillstar.llm import near_duplicates, repeats, toxicity
 from tillstar.sources.tables import read_table
 
 
@@ -25,6 +25,13 @@ def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document after removing passages of 13 words or more that an earlier one has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return repeats.remove_repeats(docs, window=13).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents on four-word shingles and mark the one of each group to keep."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import words
 from tillstar.llm.components import connected_components
+from tillstar.llm.storage import written
 
 BANDS, BINS_PER_BAND = 24, 4
 
@@ -35,62 +36,66 @@ def near_duplicate_groups(
     left out.
 
     At a similarity of 0.8 a linked pair shares no bucket at a chance of about
-    3 in a million. Pairs that only their bucket's centres could have joined are
-    tried again with other centres, until a round links nothing more.
+    3 in a million. Buckets that still hold several groups are tried again with
+    other centres, until a round links nothing more.
     """
-    sketches = _sketches(docs, id_col, text_col, shingle_words).checkpoint()
+    sketches = written(_sketches(docs, id_col, text_col, shingle_words), "sketches")
     worded = sketches.filter("n_shingles > 0")
     # Equal sets are one vertex, whose text is read from the smallest id that has it.
-    vertices = worded.groupBy("set").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
-    buckets = vertices.select("set", "rep", F.posexplode("bands").alias("band", "value")).select("set", "rep", F.xxhash64("band", "value").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(*_centres(0), F.count("set").alias("n")).filter("n > 1").drop("n")
-    members = buckets.join(crowded, "bucket").checkpoint()
+    buckets = worded.groupBy("set").agg(F.first("bands").alias("bands")).select("set", F.explode("bands").alias("bucket"))
+    members = written(buckets.join(buckets.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket"), "buckets")
+    near = worded.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = written(texts.join(near, "id").mapInArrow(_own_text(shingle_words), "set long, text string"), "texts")
 
     # Rows that repeat an id with another text belong together whatever their texts.
-    links = (
-        worded.select("id", "set")
-        .join(worded.groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).filter("a < b").select("id", "a"), "id")
-        .select("a", F.col("set").alias("b"))
-    )
-    pairs = tried = _pairs(members).checkpoint()
-    groups, turn = connected_components(links), 0
-    while not pairs.isEmpty():
-        found = _confirm(pairs, members, texts, shingle_words, similarity).checkpoint()
-        if turn and found.isEmpty():
-            break
-        links = links.union(found)
-        groups = connected_components(links)
-        # Buckets that still hold several groups get new centres.
-        turn += 1
-        placed = members.select("set", "rep", "bucket").join(groups.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    several = worded.groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).filter("a < b")
+    groups = _merged(None, worded.join(several.select("id", "a"), "id").select("a", F.col("set").alias("b")))
+    tried, turn = None, 0
+    while True:
+        placed = members.join(groups, "set", "left").select("bucket", "set", F.coalesce("component", "set").alias("component"))
+        # Buckets that hold several groups: every member meets two centres of other groups.
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *_centres(turn)).filter("low < high")
-        known = groups.toDF("set", "component")
         pairs = (
-            _pairs(placed.join(split, "bucket"))
-            .join(tried, ["a", "b"], "left_anti")
-            .join(known.toDF("a", "of_a"), "a", "left")
-            .join(known.toDF("b", "of_b"), "b", "left")
-            .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-            .select("a", "b")
-            .checkpoint()
+            placed.join(split, "bucket")
+            .select("set", "component", F.explode(F.array("centre0", "centre1")).alias("centre"))
+            .filter("component != centre.component")
+            .select(F.array_sort(F.array(F.struct("set", "component"), F.col("centre"))).alias("pair"))
+            .select(F.col("pair")[0]["set"].alias("a"), F.col("pair")[1]["set"].alias("b"), F.col("pair")[0]["component"].alias("of_a"), F.col("pair")[1]["component"].alias("of_b"))
+            .distinct()
         )
-        tried = tried.union(pairs)
+        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
+        found = _confirmed(pairs, texts, shingle_words, similarity).checkpoint()
+        if found.isEmpty() and (turn or pairs.isEmpty()):
+            break
+        groups = _merged(groups, found)
+        tried = pairs.select("a", "b").union(tried) if tried else pairs.select("a", "b")
+        turn += 1
     # Back from sets to ids; the smallest id names the group.
-    placed = sketches.select("id", "n_shingles", "set").join(groups.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    placed = sketches.select("id", "n_shingles", "set").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     names = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("name"))
     return placed.join(names, "component", "left").select("id", "n_shingles", F.coalesce("name", "id").alias("component"))
 
 
-def _centres(turn: int) -> list[Column]:
-    """Two members of a bucket, smallest by two orders that are the same in all buckets."""
-    return [F.min_by("set", F.xxhash64("set", F.lit(2 * turn + k))).alias(f"centre{k}") for k in (0, 1)]
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``groups(set, component)`` after linking the components ``a`` and ``b``."""
+    joined = connected_components(links.toDF("a", "b"))
+    if groups is None:
+        return joined.toDF("set", "component")
+    moved = groups.join(joined.toDF("component", "to"), "component", "left").select("set", F.coalesce("to", "component").alias("component"))
+    new = joined.toDF("set", "component").join(groups, "set", "left_anti")  # sets that were alone so far
+    return moved.union(new).checkpoint()
+
 
+def _centres(turn: int) -> list[Column]:
+    """Two members of a bucket, smallest by two orders.
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's centres, once."""
-    links = members.select("set", F.explode(F.array("centre0", "centre1")).alias("centre")).filter("set != centre")
-    return links.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")).distinct()
+    At first the orders are the same in all buckets, so members that share many
+    buckets give few pairs. Later each bucket has its own, so what is still apart
+    meets many others.
+    """
+    own = [F.col("bucket")] if turn else []
+    return [F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(2 * turn + k), *own)).alias(f"centre{k}") for k in (0, 1)]
 
 
 def _shingles(part: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +115,10 @@ def _shingles(part: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return h, np.searchsorted(owner, np.arange(len(part) + 1))
 
 
-def _set_names(h: np.ndarray, first: np.ndarray) -> pa.Array:
-    """16 bytes that are equal for equal sets."""
-    sums = [np.append(np.zeros(1, np.uint64), np.cumsum(x)) for x in (h, words.mix(h))]
-    return pa.array([x.tobytes() for x in np.stack([x[first[1:]] - x[first[:-1]] for x in sums], axis=1)], pa.binary())
+def _set_names(h: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for equal sets; 0 for the empty one."""
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(words.mix(h)))
+    return words.mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
 def _fold(h: np.ndarray) -> np.uint64:
@@ -138,21 +143,21 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFra
                 table = np.zeros(len(part) * bins, np.uint64)
                 table[cell[head]] = h[head]
                 table = _densify(table.reshape(-1, bins), n > 0)
-                bands = np.zeros((len(part), BANDS), np.uint64)
+                bands = np.zeros((len(part), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for k in range(BINS_PER_BAND):
                     bands = words.mix(bands * np.uint64(31) + table[:, k::BINS_PER_BAND])
                 yield pa.record_batch(
                     [
                         part["id"],
                         pa.array(n, pa.int64()),
-                        _set_names(h, first),
+                        pa.array(_set_names(h, first)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))),
                     ],
                     ["id", "n_shingles", "set", "bands"],
                 )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    return rows.mapInArrow(sketch, "id long, n_shingles long, set binary, bands array<long>")
+    return rows.mapInArrow(sketch, "id long, n_shingles long, set long, bands array<long>")
 
 
 def _densify(table: np.ndarray, usable: np.ndarray) -> np.ndarray:
@@ -167,26 +172,32 @@ def _densify(table: np.ndarray, usable: np.ndarray) -> np.ndarray:
     return out
 
 
-def _confirm(pairs: DataFrame, members: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _own_text(size: int):
+    """Keep a text only for the set it has; other texts may carry the same id."""
 
-    def to_sets(batches):
+    def run(batches):
         for batch in batches:
             for part in words.slices(batch, "text"):
-                h, first = _shingles(part["text"], size)
-                found = pa.array([h[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
-                yield pa.record_batch([_set_names(h, first), found], ["set", "shingles"])
+                own = _set_names(*_shingles(part["text"], size)) == part["set"].to_numpy()
+                yield part.select(["set", "text"]).filter(pa.array(own))
+
+    return run
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Components whose pair of sets, compared in full, is similar enough."""
 
     def compare(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["of_a"], batch["of_b"], strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y)]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(shared >= similarity * (len(both) - shared) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    needed = members.select("set", "rep").join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
-    sets = texts.join(needed.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").mapInArrow(to_sets, "set binary, shingles binary")
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    return both.mapInArrow(compare, "a binary, b binary").distinct()
+            for part in words.slices(batch, "text_a", 2 << 20):
+                x, y = _shingles(part["text_a"], size), _shingles(part["text_b"], size)
+                keep = []
+                for i in range(len(part)):
+                    both = np.sort(np.concatenate([h[first[i] : first[i + 1]] for h, first in (x, y)]), kind="stable")
+                    shared = int((both[1:] == both[:-1]).sum())
+                    keep.append(shared >= similarity * (len(both) - shared) - 1e-9)
+                yield part.select(["of_a", "of_b"]).filter(pa.array(keep, pa.bool_()))
+
+    texts = texts.dropDuplicates(["set"])
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.select("of_a", "of_b", "text_a", "text_b").mapInArrow(compare, "of_a long, of_b long").distinct()
