@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import near_duplicates, repeats, toxicity
+from tillstar.llm import contamination, mixing, near_duplicates, repeats, toxicity
 from tillstar.sources.tables import read_table
 
 
@@ -25,6 +25,30 @@ def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a ten-word window of a benchmark item, and those items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.mark_contamination(docs, read_table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document, its sources weighing 1, 2, 3, 1, ..."""
+    docs = read_table(spark, folder, "documents")
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sized = docs.select("doc_id", "source", size.alias("size"))
+    return mixing.mix_sources(sized, size_col="size", max_copies=3).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of every document after removing passages of 13 words or more that an earlier one has."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

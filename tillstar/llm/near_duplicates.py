@@ -37,7 +37,7 @@ def near_duplicate_groups(
 
     At a similarity of 0.8 a linked pair shares no bucket at a chance of about
     3 in a million. Buckets that still hold several groups are tried again with
-    other centres, until a round links nothing more.
+    other centres, until a round after the second links nothing more.
     """
     sketches = written(_sketches(docs, id_col, text_col, shingle_words), "sketches")
     worded = sketches.filter("n_shingles > 0")
@@ -66,7 +66,7 @@ def near_duplicate_groups(
         )
         pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
         found = _confirmed(pairs, texts, shingle_words, similarity).checkpoint()
-        if found.isEmpty() and (turn or pairs.isEmpty()):
+        if pairs.isEmpty() or (found.isEmpty() and turn >= 2):
             break
         groups = _merged(groups, found)
         tried = pairs.select("a", "b").union(tried) if tried else pairs.select("a", "b")
@@ -91,10 +91,10 @@ def _centres(turn: int) -> list[Column]:
     """Two members of a bucket, smallest by two orders.
 
     At first the orders are the same in all buckets, so members that share many
-    buckets give few pairs. Later each bucket has its own, so what is still apart
-    meets many others.
+    buckets give few pairs. Each round uses four times as many orders, so the few
+    members that are still apart meet ever more others.
     """
-    own = [F.col("bucket")] if turn else []
+    own = [F.pmod("bucket", F.lit(4**turn))]
     return [F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(2 * turn + k), *own)).alias(f"centre{k}") for k in (0, 1)]
 
 

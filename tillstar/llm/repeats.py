@@ -202,14 +202,7 @@ def _cut(window: int):
             removed = np.append(0, np.cumsum(gone))[w.first]
             text = part["text"]
             if gone.any():
-                _, offsets = words.text_bytes(text)
-                until = np.append(w.start[1:], len(w.data))  # a word goes with the blanks behind it
-                last = w.first[1:][np.diff(w.first) > 0] - 1
-                until[last] = offsets[1:][np.diff(w.first) > 0]
-                keep = ~_spans(w.start[gone], until[gone], len(w.data))
-                ends = np.append(0, np.cumsum(keep))[offsets]
-                left = pa.LargeStringArray.from_buffers(len(text), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(w.data[keep]))
-                text = pc.if_else(text.is_valid(), left.cast(text.type), text)
+                text = pc.if_else(text.is_valid(), words.without(text, w, gone), text)
             out.append(pa.StructArray.from_arrays([text.cast(pa.string()), pa.array(np.diff(w.first)), pa.array(np.diff(removed))], ["text", "n_words", "n_removed"]))
         return pa.concat_arrays(out) if out else pa.array([], pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 

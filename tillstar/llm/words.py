@@ -135,6 +135,19 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(h[at])
 
 
+def without(texts: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts without the words marked in ``gone`` and what follows each up to the next word."""
+    _, offsets = text_bytes(texts)
+    until = np.append(words.start[1:], len(words.data))[: len(words.start)]
+    full = np.diff(words.first) > 0
+    until[words.first[1:][full] - 1] = offsets[1:][full]
+    step = np.bincount(words.start[gone], minlength=len(words.data) + 1) - np.bincount(until[gone], minlength=len(words.data) + 1)
+    keep = np.cumsum(step)[:-1] == 0
+    ends = np.append(0, np.cumsum(keep))[offsets].astype(np.int64)
+    data, _ = text_bytes(texts)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(data[keep])).cast(pa.string())
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``max_bytes`` of text each (or one row)."""
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
