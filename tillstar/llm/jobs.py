@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import contamination, mixing, near_duplicates, repeats, toxicity
+from tillstar.llm import archives, contamination, language_model, mixing, near_duplicates, neighbours, repeats, toxicity, url_filter
+from tillstar.session import scratch_path
 from tillstar.sources.tables import read_table
 
+URL_RULES = [
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
 
 def _bucket(id_col: str, n: int):
     """A document's fixed share of 0 to n-1, by which rows are held out."""
@@ -60,3 +69,30 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents on four-word shingles and mark the one of each group to keep."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, equal payloads once, and list the records read back from the archives."""
+    target = scratch_path(spark, "archives")
+    stored = archives.write_archives(read_table(spark, folder, "pages"), target, least_revisit=0)
+    return archives.read_archives(stored, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the address rules, else by its host's link neighbourhood."""
+    judged = url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh is held out from the model's counts."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_bucket("doc_id", 7) == 2, F.lit(False))
+    model = language_model.train(docs.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), language_model.text_scores("text", model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")

@@ -43,13 +43,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     key = words.free_name(docs.columns, "found_in")
     list_col = words.free_name(docs.columns, "found")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shared = _matches(texts.filter("id is not null").mapInArrow(_anchors(window, parts), _DEALT), parts, first_too=True)
-    near = texts.join(shared, "id", "left")
+    def with_found(rows: DataFrame, found: DataFrame) -> DataFrame:
+        # The same join twice, so that Spark shuffles the texts once if there are no further columns.
+        return rows.join(found.toDF(key, list_col), F.col(id_col) == F.col(key), "left")
+
+    texts = docs.select(id_col, text_col)
+    anchors = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+    shared = _matches(anchors.mapInArrow(_anchors(window, parts), _DEALT), parts, first_too=True)
+    near = with_found(texts, shared).select(F.col(key).alias("id"), F.col(text_col).alias("text"), F.col(list_col).alias("found"))
     later = _matches(near.mapInArrow(_windows(window, parts), _DEALT), parts, first_too=False)
-
-    cut = _cut(window)(F.col(text_col), F.col(list_col))
-    out = docs.join(later.toDF(key, list_col), F.col(id_col) == F.col(key), "left").withColumn(list_col, cut)
+    out = with_found(docs, later).withColumn(list_col, _cut(window)(F.col(text_col), F.col(list_col)))
     return out.select(
         *[F.col(f"`{list_col}`.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
         F.col(f"`{list_col}`.n_words").alias("n_words"),
@@ -107,8 +110,8 @@ def _windows(window: int, parts: int):
 
 
 def _joined(found: pa.Array) -> np.ndarray:
-    """The hashes in a column of lists of binaries."""
-    return np.frombuffer(b"".join(found.flatten().to_pylist()), np.uint64)
+    """All hashes of a column of binaries."""
+    return np.frombuffer(b"".join(found.to_pylist()), np.uint64)
 
 
 def _spans(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
@@ -135,52 +138,52 @@ def _settle(h: np.ndarray, ids: np.ndarray, first_too: bool) -> tuple[np.ndarray
 def _deal(h: np.ndarray, ids: np.ndarray, parts: int, first_too: bool):
     """Send each hash to its task once; what is repeated already here goes back by document."""
     h, ids, lead, repeated = _settle(h, ids, first_too)
-    for settled, pick in ((False, lead), (True, repeated)):
-        hashes, owners = h[pick], ids[pick]
-        spread = words.mix(owners.view(np.uint64)) if settled else hashes
-        part = ((spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-        order = np.lexsort((owners, part))
-        hashes, owners, part = hashes[order], owners[order], part[order]
-        cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        ends = np.append(cuts[1:], len(part))[: len(cuts)]
-        yield pa.record_batch(
-            [
-                pa.array(part[cuts]),
-                pa.array(np.full(len(cuts), settled)),
-                pa.array([owners[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-                pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-            ],
-            ["part", "settled", "ids", "hashes"],
-        )
+    yield _packed(h[lead], ids[lead], _spread(h[lead], parts), settled=False)
+    yield _packed(h[repeated], ids[repeated], _spread(words.mix(ids[repeated].view(np.uint64)), parts), settled=True)
+
+
+def _spread(h: np.ndarray, parts: int) -> np.ndarray:
+    return ((h >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def _packed(h: np.ndarray, ids: np.ndarray, part: np.ndarray, settled: bool) -> pa.RecordBatch:
+    """One row per part, with its hashes and their documents."""
+    order = np.lexsort((ids, part))
+    h, ids, part = h[order], ids[order], part[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(cuts[1:], len(part))[: len(cuts)]
+    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())
+    return pa.record_batch([pa.array(part[cuts]), pa.array(np.full(len(cuts), settled)), cut(ids), cut(h)], ["part", "settled", "ids", "hashes"])
 
 
 def _matches(dealt: DataFrame, parts: int, first_too: bool) -> DataFrame:
     """``id`` and ``found``: the repeated hashes of each document that has any."""
 
     def compare(batches):
-        h, ids = [], []
+        h, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
-            for settled, own, hashes in zip(*(batch[c].to_pylist() for c in ("settled", "ids", "hashes")), strict=True):
-                own, hashes = np.frombuffer(own, np.int64), np.frombuffer(hashes, np.uint64)
-                if settled:
-                    yield _by_document(hashes, own)
-                else:
-                    h.append(hashes)
-                    ids.append(own)
-        if h:
-            h, ids, _, repeated = _settle(np.concatenate(h), np.concatenate(ids), first_too)
-            h, ids = h[repeated], ids[repeated]
+            yield batch.filter(batch["settled"])
+            fresh = batch.filter(pc.invert(batch["settled"]))
+            h.append(_joined(fresh["hashes"]))
+            ids.append(_joined(fresh["ids"]).view(np.int64))
+        h, ids, _, repeated = _settle(np.concatenate(h), np.concatenate(ids), first_too)
+        yield _packed(h[repeated], ids[repeated], _spread(words.mix(ids[repeated].view(np.uint64)), parts), settled=True)
+
+    def by_document(batches):
+        rows = [(_joined(b["ids"]).view(np.int64), _joined(b["hashes"])) for b in batches]
+        if rows:
+            ids, h = (np.concatenate(x) for x in zip(*rows, strict=True))
             order = np.argsort(ids, kind="stable")
-            yield _by_document(h[order], ids[order])
-
-    found = dealt.repartitionById(parts, "part").mapInArrow(compare, "id long, hashes binary")
-    return found.groupBy("id").agg(F.collect_list("hashes").alias("found"))
-
+            ids, h = ids[order], h[order]
+            cuts = np.flatnonzero(np.append(True, np.diff(ids) != 0)[: len(ids)])
+            for i in range(0, len(cuts), 1000):
+                some = np.append(cuts[i : i + 1000], cuts[i + 1000] if i + 1000 < len(cuts) else len(ids))
+                found = [h[a:b].tobytes() for a, b in zip(some[:-1], some[1:], strict=True)]
+                yield pa.record_batch([pa.array(ids[some[:-1]]), pa.array(found, pa.binary())], ["id", "found"])
 
-def _by_document(h: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    cuts = np.flatnonzero(np.append(True, np.diff(ids) != 0)) if len(ids) else np.zeros(0, np.int64)
-    ends = np.append(cuts[1:], len(ids))[: len(cuts)]
-    return pa.record_batch([pa.array(ids[cuts]), pa.array([h[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())], ["id", "hashes"])
+    # Settled hashes already lie with their document's part; the second deal brings the others there.
+    compared = dealt.repartitionById(parts, "part").mapInArrow(compare, _DEALT)
+    return compared.repartitionById(parts, "part").mapInArrow(by_document, "id long, found binary")
 
 
 def _cut(window: int):
@@ -196,7 +199,7 @@ def _cut(window: int):
             starts = [np.zeros(0, np.int64)]
             for i in np.flatnonzero(part["found"].is_valid().to_numpy(zero_copy_only=False)):
                 own = slice(ends[i], ends[i + 1])
-                starts.append(at[own][np.isin(h[own], np.frombuffer(b"".join(part["found"][i].as_py()), np.uint64))])
+                starts.append(at[own][np.isin(h[own], np.frombuffer(part["found"][i].as_py(), np.uint64))])
             starts = np.concatenate(starts)
             gone = _spans(starts, starts + window, len(w.hash))
             removed = np.append(0, np.cumsum(gone))[w.first]
