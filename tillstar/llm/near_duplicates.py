@@ -42,7 +42,7 @@ def near_duplicate_groups(
     sketches = written(_sketches(docs, id_col, text_col, shingle_words), "sketches")
     worded = sketches.filter("n_shingles > 0")
     # Equal sets are one vertex, whose text is read from the smallest id that has it.
-    buckets = worded.groupBy("set").agg(F.first("bands").alias("bands")).select("set", F.explode("bands").alias("bucket"))
+    buckets = worded.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands")).select("set", "n", F.explode("bands").alias("bucket"))
     members = written(buckets.join(buckets.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket"), "buckets")
     near = worded.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -53,14 +53,16 @@ def near_duplicate_groups(
     groups = _merged(None, worded.join(several.select("id", "a"), "id").select("a", F.col("set").alias("b")))
     tried, turn = None, 0
     while True:
-        placed = members.join(groups, "set", "left").select("bucket", "set", F.coalesce("component", "set").alias("component"))
-        # Buckets that hold several groups: every member meets two centres of other groups.
+        placed = members.join(groups, "set", "left").select("bucket", "set", "n", F.coalesce("component", "set").alias("component"))
+        # Buckets that hold several groups: every member meets two centres of other groups,
+        # unless the sizes of the two sets alone rule the similarity out.
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *_centres(turn)).filter("low < high")
         pairs = (
             placed.join(split, "bucket")
-            .select("set", "component", F.explode(F.array("centre0", "centre1")).alias("centre"))
+            .select("set", "component", "n", F.explode(F.array("centre0", "centre1")).alias("centre"))
             .filter("component != centre.component")
-            .select(F.array_sort(F.array(F.struct("set", "component"), F.col("centre"))).alias("pair"))
+            .filter(F.least("n", "centre.n") >= similarity * F.greatest("n", "centre.n") - 1e-9)
+            .select(F.array_sort(F.array(F.struct("set", "component", "n"), F.col("centre"))).alias("pair"))
             .select(F.col("pair")[0]["set"].alias("a"), F.col("pair")[1]["set"].alias("b"), F.col("pair")[0]["component"].alias("of_a"), F.col("pair")[1]["component"].alias("of_b"))
             .distinct()
         )
@@ -95,7 +97,7 @@ def _centres(turn: int) -> list[Column]:
     members that are still apart meet ever more others.
     """
     own = [F.pmod("bucket", F.lit(4**turn))]
-    return [F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(2 * turn + k), *own)).alias(f"centre{k}") for k in (0, 1)]
+    return [F.min_by(F.struct("set", "component", "n"), F.xxhash64("set", F.lit(2 * turn + k), *own)).alias(f"centre{k}") for k in (0, 1)]
 
 
 def _shingles(part: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
