@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import contamination, mixing, near_duplicates, repeats, toxicity
 from tillstar.llm.storage import written
+from tillstar.session import ship_package
 from tillstar.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, fitted on the labelled ones, does not reject."""
+    ship_package(spark)
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.filter(toxicity.toxicity_score("text", model) < 0.5)
 
@@ -28,6 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat an id one stays; rows without an id are all kept.
     """
+    ship_package(spark)
     groups = near_duplicates.near_duplicate_groups(docs, shingle_words=5, similarity=0.8)
     kept = groups.filter("id = component").select(F.col("id").alias("doc_id")).distinct()
     one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -36,12 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier one has; emptied ones go."""
+    ship_package(spark)
     cut = repeats.remove_repeats(docs, window=50)
     return _sized(cut.filter("n_removed = 0 or n_removed < n_words").select(docs.columns))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages; those with over half their words in such passages go."""
+    ship_package(spark)
     clean = contamination.mark_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10, remove=True, max_share=0.5)
     return _sized(clean.select(docs.columns))
 

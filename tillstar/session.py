@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +62,18 @@ def stabilize(df: DataFrame) -> DataFrame:
     if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the session's executors, for operators that run Python there.
+
+    Needed once a session, and harmless where the package is installed already.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId not in _shipped:
+        package = Path(__file__).parent
+        sc.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name))
+        _shipped.add(sc.applicationId)
