@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numeric import margin_pct, round_ratio
-from tillstar.operators.dims import small_dimension
+from tillstar.operators.dims import estimated_bytes, small_dimension
 from tillstar.operators.ranking import running_totals
 
 
@@ -23,8 +23,9 @@ def test_running_totals_equal_window_sums(spark):
 def test_broadcast_guard_marks_small_and_leaves_large(spark):
     small = small_dimension(spark.range(10))
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert estimated_bytes(spark.range(10)) == 80
     big = spark.range(1000).select(F.explode(F.sequence(F.lit(1), F.lit(300))).alias("x"))
-    kept = small_dimension(big, max_rows=1000, max_bytes=1)
+    kept = small_dimension(big, max_bytes=1)
     assert "broadcast" not in kept._jdf.queryExecution().analyzed().toString().lower()
 
 

@@ -8,29 +8,19 @@ from pyspark.sql import functions as F
 # Largest dimension broadcast to every task. The store, product and calendar
 # dimensions are fixed in size (hundreds to a few thousand rows); anything
 # larger is left to the planner, which measures it at run time.
-MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
+def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def small_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``dim`` for broadcast when its size is proven small.
+def small_dimension(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast when its estimated size proves it small.
 
-    First the optimizer's estimate, which for a file scan is an upper bound
-    taken from the files (filters never make it larger); if that is unknown or
-    too big, a bounded count that reads at most ``max_rows + 1`` rows. Above
-    both bounds the frame is returned unchanged and the join falls back to a
-    shuffle join (or to an adaptive broadcast if its measured size is small).
+    For a file scan the estimate comes from the files and filters never make it
+    larger. Anything else is returned unchanged, and adaptive execution broadcasts
+    it if its measured size turns out small.
     """
-    size = estimated_bytes(dim)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(dim)
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim

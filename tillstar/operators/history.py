@@ -139,8 +139,11 @@ def conformed_sales(fact: DataFrame) -> DataFrame:
 
 
 def write_conformed_sales(conformed: DataFrame, path: str) -> None:
-    """Store the conformed fact partitioned by ``sale_month``; reruns replace written months."""
-    conformed.repartition("sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(path)
+    """Store the conformed fact partitioned by ``sale_month``; reruns replace written months.
+
+    A month with many rows is split over several tasks.
+    """
+    conformed.hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(path)
 
 
 def refresh_customer_lifetime(customers: DataFrame, fact: DataFrame) -> DataFrame:

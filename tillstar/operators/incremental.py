@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import as_date
 from tillstar.operators.cleaning import dedup_latest
 from tillstar.operators.dims import small_dimension
-from tillstar.plans.marts import daily_totals, daily_trends_from_totals
+from tillstar.plans.marts import daily_totals, daily_trends_from_totals, product_performance
 from tillstar.session import stabilize
 
 # Late-arrival buffer of the nightly extract, in days.
@@ -49,14 +49,14 @@ def high_water_mark(target: DataFrame, col: str = "sale_date"):
 
 def new_sales(target: DataFrame, batch: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Batch rows to append: per new ``sale_id`` dated on or after the mark less the
-    buffer, its newest version; ids already stored are skipped."""
+    buffer, its newest version. Ids stored under any date, or none, are skipped; only
+    the id column of the stored table is read for that."""
     mark = high_water_mark(target)
     if mark is None:
-        return dedup_latest(batch)
+        return dedup_latest(batch).join(target.select("sale_id"), "sale_id", "left_anti")
     since = F.date_sub(F.lit(mark), lookback_days)
     candidates = dedup_latest(batch.filter(F.col("sale_date") >= since))
-    recent_ids = target.filter(F.col("sale_date") >= since).select("sale_id")
-    return candidates.join(recent_ids, "sale_id", "left_anti")
+    return candidates.join(target.select("sale_id"), "sale_id", "left_anti")
 
 
 def incremental_append(spark: SparkSession, target_path: str, batch: DataFrame,
@@ -151,6 +151,20 @@ def write_product_mart(mart: DataFrame, path: str, buckets: int = PRODUCT_MART_B
         "overwrite").option("partitionOverwriteMode", "static").partitionBy("product_bucket").parquet(path)
 
 
+def rebuild_touched_products(spark: SparkSession, path: str, stored_sales: DataFrame, batch: DataFrame, products: DataFrame,
+                             buckets: int = PRODUCT_MART_BUCKETS) -> None:
+    """Recompute the buckets of a stored product mart that hold products of the batch.
+
+    Totals come from the stored sales, not from adding the batch, so repeating it
+    after a stop changes nothing.
+    """
+    touched = batch.select(_product_bucket(buckets).alias("product_bucket")).distinct()
+    sales = stored_sales.withColumn("product_bucket", _product_bucket(buckets)).join(touched, "product_bucket", "left_semi")
+    rows = stabilize(product_performance(sales.drop("product_bucket"), products).withColumn("product_bucket", _product_bucket(buckets)))
+    rows.repartition("product_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "product_bucket").parquet(path)
+
+
 def refresh_product_mart_in_place(spark: SparkSession, path: str, batch: DataFrame, products: DataFrame,
                                   buckets: int = PRODUCT_MART_BUCKETS) -> DataFrame:
     """Add a batch to a stored, bucketed product mart, rewriting only the touched buckets.

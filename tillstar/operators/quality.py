@@ -359,7 +359,7 @@ def data_quality_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def assert_audit_passed(audit: DataFrame) -> None:
     """Fail the run when any ``error`` rule has failing rows."""
-    bad = audit.filter((F.col("severity") == "error") & (F.col("failing_rows") > 0)).select("table_name", "rule").take(20)
+    bad = audit.filter((F.col("severity") == "error") & (F.col("failing_rows") > 0)).select("table_name", "rule").collect()
     if bad:
         raise DataQualityError("failing rules: " + ", ".join(f"{r.table_name}.{r.rule}" for r in bad))
 

@@ -307,7 +307,7 @@ def write_churn_features(features: DataFrame, path: str, mode: str = "overwrite"
     statistics tight, so reads filtered on either skip most row groups.
     """
     (
-        features.repartition("as_of_date")
+        features.hint("rebalance", "as_of_date")
         .sortWithinPartitions("is_churned", "loyalty_member")
         .write.mode(mode).partitionBy("as_of_date").parquet(path)
     )

@@ -12,8 +12,9 @@ from tillstar.operators.incremental import (
     DEFAULT_LOOKBACK_DAYS,
     incremental_append,
     incremental_extract,
+    new_sales,
+    rebuild_touched_products,
     refresh_daily_trends,
-    refresh_product_mart_in_place,
     replace_table,
     write_extract,
     write_product_mart,
@@ -68,6 +69,14 @@ def _matches(r: DataFrame) -> DataFrame:
     )
 
 
+def _saved_batch(spark: SparkSession, path: str, stored: DataFrame, extract: DataFrame, lookback_days: int) -> DataFrame:
+    """The run's new sales: as saved by an earlier attempt, else found and saved now."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        new_sales(stored, extract, lookback_days).select(*stored.columns).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def nightly_refresh(spark: SparkSession, state: WarehouseState, source: DataFrame, dim_product: DataFrame,
                     dim_date: DataFrame, run_date, lookback_days: int = DEFAULT_LOOKBACK_DAYS,
                     partition_by: str | None = "sale_date") -> DataFrame:
@@ -76,17 +85,21 @@ def nightly_refresh(spark: SparkSession, state: WarehouseState, source: DataFram
     Returns one row per refreshed object with its row count and whether it
     equals a full rebuild: the marts against marts rebuilt from the stored
     sales table, the sales table against the newest version of every source
-    sale (which differs exactly by the late rows the buffer missed). A rerun
-    appends nothing, so it changes no object.
+    sale (which differs exactly by the late rows the buffer missed).
+
+    The new sales are saved under the run date before anything else changes, and
+    every later step gives the same result however often it runs. So a run that
+    stopped anywhere is finished by running it again.
     """
     extract_path = write_extract(incremental_extract(source, run_date, lookback_days), state.extracts, run_date)
-    appended = incremental_append(spark, state.sales, spark.read.parquet(extract_path), lookback_days, partition_by)
-    batch = clean_sales(appended)
+    added = _saved_batch(spark, f"{state.root}/batches/{run_date}", spark.read.parquet(state.sales), spark.read.parquet(extract_path), lookback_days)
+    incremental_append(spark, state.sales, added, lookback_days, partition_by)
+    batch = clean_sales(added)
     products, dates = clean_products(dim_product), clean_dates(dim_date)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
     replace_table(refresh_daily_trends(spark.read.parquet(state.daily), stored_sales, batch, dates), state.daily)
-    refresh_product_mart_in_place(spark, state.products, batch, products)
+    rebuild_touched_products(spark, state.products, stored_sales, batch, products)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
     sales_table = spark.read.parquet(state.sales)

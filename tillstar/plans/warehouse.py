@@ -81,7 +81,7 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None, a
             df = df.withColumn("_loaded_at", ts)
         w = df
         if name == "churn_features":
-            w = df.repartition("as_of_date").sortWithinPartitions("is_churned", "loyalty_member")
+            w = df.hint("rebalance", "as_of_date").sortWithinPartitions("is_churned", "loyalty_member")
             w.write.mode("overwrite").partitionBy("as_of_date").saveAsTable(f"`{mart_ns}`.`{name}`")
         else:
             w.write.mode("overwrite").saveAsTable(f"`{mart_ns}`.`{name}`")

@@ -55,13 +55,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def stabilize(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once so later reads see identical rows.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when the session
-    has one, which also cuts the lineage so a lost executor does not replay the
-    upstream plan; otherwise persists to memory and disk.
+    Uses a reliable checkpoint in the shared checkpoint folder, which also cuts
+    the lineage, so a lost executor neither replays the upstream plan nor loses
+    rows. Raises ``RuntimeError`` if the session names no such folder.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if not checkpoint_root(df.sparkSession):
+        raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed for intermediate tables")
+    return df.checkpoint(eager=True)
 
 
 _shipped: set[str] = set()

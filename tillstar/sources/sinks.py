@@ -11,9 +11,8 @@ def partitioned_sink(df: DataFrame, path: str, key: str, files_per_partition: in
                      table: str | None = None) -> None:
     """Write ``df`` partitioned by ``key``, replacing only the partitions it writes.
 
-    Rows are shuffled by (key, salt) so each partition value is written by
-    ``files_per_partition`` tasks: one task per day for small data, several
-    for large days (a hot day is split instead of landing on one task).
+    A partition value is written by one task if small and split over several if
+    large, by its size at run time; ``files_per_partition`` sets their number instead.
     With ``table`` the data is also registered in the catalog (at ``path``), so
     a date filter is pruned from catalog partitions without listing every folder.
     """
@@ -23,7 +22,7 @@ def partitioned_sink(df: DataFrame, path: str, key: str, files_per_partition: in
         salt = F.pmod(F.xxhash64(*basis), F.lit(files_per_partition))
         shuffled = df.repartition(F.col(key), salt)
     else:
-        shuffled = df.repartition(F.col(key))
+        shuffled = df.hint("rebalance", key)
     w = shuffled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
@@ -47,7 +46,7 @@ def partition_summary(spark, path: str, key: str = "sale_date") -> DataFrame:
 def clustered_sink(df: DataFrame, path: str, partition_by: str, cluster_by: list[str], mode: str = "overwrite") -> None:
     """Partition by one column and sort rows within files by ``cluster_by`` so that
     row-group statistics let filtered reads skip most of each file."""
-    df.repartition(partition_by).sortWithinPartitions(*cluster_by).write.mode(mode).partitionBy(partition_by).parquet(path)
+    df.hint("rebalance", partition_by).sortWithinPartitions(*cluster_by).write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
 # Reference SQL: one stored partition per sale date (NULL included).
