@@ -15,7 +15,7 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every raw table of ``folder`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "receipts", "receipt_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

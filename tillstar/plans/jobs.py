@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
-from tillstar.plans import churn_model, customers, demand, kpis, marts, views, warehouse
+from tillstar.plans import baskets, churn_model, customers, demand, kpis, marts, views, warehouse
 from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot
@@ -156,6 +156,11 @@ def store_closure_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.store_closure_impact(st.sales, st.raw.dim_store)
 
 
+def basket_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return baskets.basket_metrics(raw.receipts, raw.receipt_lines)
+
+
 def payment_method_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.payment_method_mix(_raw(spark, folder).fact_sales)
 
