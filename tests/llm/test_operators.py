@@ -53,6 +53,25 @@ def test_repeats_match_brute_force(spark, texts):
 
 
 def test_near_duplicates_match_brute_force(spark, texts):
+    check_near_duplicates(spark, texts)
+
+
+def test_near_duplicates_lose_no_link_among_many_variants(spark, monkeypatch):
+    """Made-up variants of one text, most of them just below the limit of each other, in several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(300):
+        w = list(base)
+        for _ in range(rng.randint(2, 5)):
+            w[rng.randrange(150)] = f"new{rng.random()}"
+        rows.append((i, " ".join(w), "s1", 5))
+    assert check_near_duplicates(spark, rows) > 20
+
+
+def check_near_duplicates(spark, texts):
+    """Compare the groups with brute force; returns their number."""
     sets = []
     for i, text, *_ in texts:
         w = split((text or "").lower())
@@ -65,6 +84,7 @@ def test_near_duplicates_match_brute_force(spark, texts):
             name = {k: new if v == old else v for k, v in name.items()}
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, DOCS)).collect()
     assert sorted(map(tuple, got)) == sorted((i, len(s), name[i]) for i, s in sets)
+    return len(set(name.values()))
 
 
 def test_contamination_marks_windows_and_short_items(spark, texts):

@@ -5,7 +5,9 @@ its smallest hash. Empty bins borrow from bins that a hash of their own number
 picks (optimal densification), so short texts compare fairly. Bins are banded
 into buckets; texts that share a bucket become candidates, each linked only to
 the bucket's centres, so a bucket of n texts gives about 2n pairs and not n*n/2.
-Candidate links count only if the full shingle sets confirm them.
+What a bucket's centres leave apart is compared on parity sketches, a few bits per
+shingle that never rule out a true link. Candidate links count only if the full
+shingle sets confirm them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from tillstar.llm.components import connected_components
 from tillstar.llm.storage import written
 
 BANDS, BINS_PER_BAND = 24, 4
+STAR_ROUNDS = 2
+PARITY_WORDS = 32  # 64-bit words of a parity sketch
+BLOCK = 2048  # members of a bucket that one task compares with as many others
 
 
 def near_duplicate_groups(
@@ -36,8 +41,9 @@ def near_duplicate_groups(
     left out.
 
     At a similarity of 0.8 a linked pair shares no bucket at a chance of about
-    3 in a million. Buckets that still hold several groups are tried again with
-    other centres, until a round after the second links nothing more.
+    3 in a million. Two rounds link the members of a bucket to its centres. Buckets
+    that still hold several groups are then compared in full, in blocks, so no link
+    between texts that share a bucket is lost.
     """
     sketches = written(_sketches(docs, id_col, text_col, shingle_words), "sketches")
     worded = sketches.filter("n_shingles > 0")
@@ -46,33 +52,18 @@ def near_duplicate_groups(
     members = written(buckets.join(buckets.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket"), "buckets")
     near = worded.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = written(texts.join(near, "id").mapInArrow(_own_text(shingle_words), "set long, text string"), "texts")
+    texts = written(texts.join(near, "id").mapInArrow(_own_text(shingle_words), "set long, text string, parity array<long>"), "texts")
 
     # Rows that repeat an id with another text belong together whatever their texts.
     several = worded.groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).filter("a < b")
     groups = _merged(None, worded.join(several.select("id", "a"), "id").select("a", F.col("set").alias("b")))
-    tried, turn = None, 0
-    while True:
+    tried = None
+    for turn in range(STAR_ROUNDS + 1):
         placed = members.join(groups, "set", "left").select("bucket", "set", "n", F.coalesce("component", "set").alias("component"))
-        # Buckets that hold several groups: every member meets two centres of other groups,
-        # unless the sizes of the two sets alone rule the similarity out.
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *_centres(turn)).filter("low < high")
-        pairs = (
-            placed.join(split, "bucket")
-            .select("set", "component", "n", F.explode(F.array("centre0", "centre1")).alias("centre"))
-            .filter("component != centre.component")
-            .filter(F.least("n", "centre.n") >= similarity * F.greatest("n", "centre.n") - 1e-9)
-            .select(F.array_sort(F.array(F.struct("set", "component", "n"), F.col("centre"))).alias("pair"))
-            .select(F.col("pair")[0]["set"].alias("a"), F.col("pair")[1]["set"].alias("b"), F.col("pair")[0]["component"].alias("of_a"), F.col("pair")[1]["component"].alias("of_b"))
-            .distinct()
-        )
+        pairs = _star_pairs(placed, turn, similarity) if turn < STAR_ROUNDS else _remaining_pairs(placed, texts, similarity)
         pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
-        found = _confirmed(pairs, texts, shingle_words, similarity).checkpoint()
-        if pairs.isEmpty() or (found.isEmpty() and turn >= 2):
-            break
-        groups = _merged(groups, found)
+        groups = _merged(groups, _confirmed(pairs, texts, shingle_words, similarity).checkpoint())
         tried = pairs.select("a", "b").union(tried) if tried else pairs.select("a", "b")
-        turn += 1
     # Back from sets to ids; the smallest id names the group.
     placed = sketches.select("id", "n_shingles", "set").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     names = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("name"))
@@ -89,6 +80,86 @@ def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     return moved.union(new).checkpoint()
 
 
+def _star_pairs(placed: DataFrame, turn: int, similarity: float) -> DataFrame:
+    """Every member of a bucket that holds several groups, with two centres of other groups.
+
+    Pairs whose set sizes alone rule the similarity out are left out.
+    """
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *_centres(turn)).filter("low < high")
+    return (
+        placed.join(split, "bucket")
+        .select("set", "component", "n", F.explode(F.array("centre0", "centre1")).alias("centre"))
+        .filter("component != centre.component")
+        .filter(F.least("n", "centre.n") >= similarity * F.greatest("n", "centre.n") - 1e-9)
+        .select(F.array_sort(F.array(F.struct("set", "component", "n"), F.col("centre"))).alias("pair"))
+        .select(F.col("pair")[0]["set"].alias("a"), F.col("pair")[1]["set"].alias("b"), F.col("pair")[0]["component"].alias("of_a"), F.col("pair")[1]["component"].alias("of_b"))
+        .distinct()
+    )
+
+
+def _remaining_pairs(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of one bucket and different groups that may be similar enough.
+
+    A parity sketch keeps, for each of its bits, whether an odd number of shingles
+    falls there. Two sketches differ in at most as many bits as their sets differ
+    in shingles, so too many different bits rule a pair out for certain. Large
+    buckets are cut into blocks, and each pair of blocks is one unit of work.
+    """
+    # In a bucket of two, both have met already.
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("set").alias("members")).filter("low < high and members > 2")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    rows = (
+        placed.join(split.select("bucket", blocks.alias("blocks")), "bucket")
+        .withColumn("own", F.pmod(F.xxhash64("set"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), F.col("own") == F.col("other"), "own", "set", "n", "component")
+        .toDF("cell", "inner", "own", "set", "n", "component")
+    )
+    sketches = texts.select("set", "parity").dropDuplicates(["set"])
+    cells = rows.join(sketches, "set").repartition("cell").sortWithinPartitions("cell")
+    share = (1 - similarity) / (1 + similarity)
+
+    def compare(batches):
+        for t in _whole_cells(batches):
+            cell, own, name, n, group = (t[c].to_numpy() for c in ("cell", "own", "set", "n", "component"))
+            inner = t["inner"].to_numpy(zero_copy_only=False)
+            parity = t["parity"].flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
+            gap = 1
+            while len(i := np.flatnonzero(cell[gap:] == cell[:-gap])):
+                i = i[(group[i] != group[i + gap]) & (inner[i] | (own[i] != own[i + gap]))]
+                i = i[np.bitwise_count(parity[i] ^ parity[i + gap]).sum(1, dtype=np.int64) <= share * (n[i] + n[i + gap]) + 1e-6]
+                if len(i):
+                    first = name[i] < name[i + gap]
+                    a, b = np.where(first, i, i + gap), np.where(first, i + gap, i)
+                    yield pa.record_batch([pa.array(x) for x in (name[a], name[b], group[a], group[b])], ["a", "b", "of_a", "of_b"])
+                gap += 1
+
+    return cells.mapInArrow(compare, "a long, b long, of_a long, of_b long").distinct()
+
+
+def _whole_cells(batches):
+    """Rows sorted by ``cell``, cut anew so that no cell is split."""
+    rest = None
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        cell = rest["cell"].to_numpy()
+        last = int(np.flatnonzero(cell != cell[-1])[-1]) + 1 if len(cell) and cell[0] != cell[-1] else 0
+        if last:
+            yield rest.slice(0, last)
+            rest = rest.slice(last)
+    if rest:
+        yield rest
+
+
+def _parity(h: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A parity sketch for each set of shingle hashes."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    bit = h % np.uint64(64 * PARITY_WORDS)
+    table = np.zeros((len(first) - 1) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(table, owner * PARITY_WORDS + (bit // np.uint64(64)).astype(np.int64), np.uint64(1) << bit % np.uint64(64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(first), dtype=np.int32) * PARITY_WORDS), pa.array(table.view(np.int64)))
+
+
 def _centres(turn: int) -> list[Column]:
     """Two members of a bucket, smallest by two orders.
 
@@ -180,8 +251,9 @@ def _own_text(size: int):
     def run(batches):
         for batch in batches:
             for part in words.slices(batch, "text"):
-                own = _set_names(*_shingles(part["text"], size)) == part["set"].to_numpy()
-                yield part.select(["set", "text"]).filter(pa.array(own))
+                h, first = _shingles(part["text"], size)
+                own = pa.array(_set_names(h, first) == part["set"].to_numpy())
+                yield pa.record_batch([part["set"], part["text"], _parity(h, first)], ["set", "text", "parity"]).filter(own)
 
     return run
 
@@ -200,6 +272,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
                     keep.append(shared >= similarity * (len(both) - shared) - 1e-9)
                 yield part.select(["of_a", "of_b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = texts.dropDuplicates(["set"])
+    texts = texts.select("set", "text").dropDuplicates(["set"])
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("of_a", "of_b", "text_a", "text_b").mapInArrow(compare, "of_a long, of_b long").distinct()
