@@ -89,7 +89,7 @@ def fit_toxicity(
                 yield pa.record_batch([part["label"], pa.array(found, pa.binary())], ["label", "words"])
 
     rows = texts.mapInArrow(present, "label int, words binary").toArrow()
-    x = np.zeros((len(rows), len(telling) + 1), np.float32)
+    x = np.zeros((len(rows), len(telling) + 1), np.uint8)
     x[:, -1] = 1
     for i, found in enumerate(rows["words"]):
         x[i, np.frombuffer(found.as_py(), np.int32)] = 1
@@ -135,27 +135,41 @@ def _present(w: words.Words, telling: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _fit(x: np.ndarray, y: np.ndarray, identity: list[np.ndarray], swap_penalty: float) -> np.ndarray:
-    """Weights of the logistic regression, by Newton's method; the last column of ``x`` is constant."""
+    """Weights of the logistic regression, by Newton's method; the last column of ``x`` is constant.
+
+    ``x`` holds one byte a cell and is widened a block of rows at a time.
+    """
     n, toxic = len(y), float(y.sum())
     # Each labelled text with an identity term, against itself with the next term of the set.
-    changes = np.zeros((x.shape[1],) * 2)
+    fixed = np.zeros((x.shape[1],) * 2)
     for group in identity:
         for a, b in zip(group, np.roll(group, -1), strict=True):
-            swapped = 1 + float(x[:, a].sum())
-            changes[[a, b], [a, b]] += swapped
-            changes[[a, b], [b, a]] -= swapped
+            swapped = swap_penalty * (1 + float(x[:, a].sum()))
+            fixed[[a, b], [a, b]] += swapped
+            fixed[[a, b], [b, a]] -= swapped
     ridge = np.full(x.shape[1], 0.02)  # keeps weights finite when the classes separate
     ridge[-1] = 1e-6
-    fixed = np.diag(ridge) + swap_penalty * changes
+    fixed[np.diag_indices_from(fixed)] += ridge
     weight = np.where(y > 0, np.sqrt((n - toxic) / toxic), 1.0).astype(np.float32)
-    loss = lambda v: weight @ (np.logaddexp(0, x @ v) - y * (x @ v)) + v @ fixed @ v / 2
+    blocks = [slice(i, i + 1024) for i in range(0, n, 1024)]
+
+    def odds(v):
+        return np.concatenate([x[rows].astype(np.float64) @ v for rows in blocks])
+
+    def loss(v):
+        t = odds(v)
+        return weight @ (np.logaddexp(0, t) - y * t) + v @ fixed @ v / 2
+
     w = np.zeros(x.shape[1])
     w[-1] = np.log(toxic / (n - toxic))
     now = loss(w)
     for _ in range(100):
-        p = 1 / (1 + np.exp(-(x @ w)))
-        slope = x.T @ (weight * (p - y)) + fixed @ w
-        curve = (x * (weight * p * (1 - p)).astype(np.float32)[:, None]).T @ x + fixed
+        p = 1 / (1 + np.exp(-odds(w)))
+        slope, curve = fixed @ w, fixed.copy()
+        for rows in blocks:
+            part = x[rows].astype(np.float32)
+            slope += (weight * (p - y))[rows] @ part
+            curve += (part * (weight * p * (1 - p)).astype(np.float32)[rows, None]).T @ part
         step, scale = np.linalg.solve(curve, slope), 1.0
         while (new := loss(w - scale * step)) > now and scale > 1e-6:
             scale /= 2
