@@ -20,6 +20,7 @@ from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
 from tillstar.sources.tables import table_path
+from tillstar.streaming import ingest
 
 
 # ------------------------------------------------------------------ staging
@@ -610,3 +611,23 @@ def prediction_drift_job(spark: SparkSession, folder: str, baseline_as_of="2025-
     base = views.rule_churn_score(early, w.dim_customer, baseline_as_of)
     cur = views.rule_churn_score(w.fact_sales, w.dim_customer, current_as_of)
     return demand.score_drift(base, cur)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _ingested(spark: SparkSession, folder: str) -> str:
+    """Stream the sales files of a folder into a fresh area of the shared scratch folder."""
+    root = scratch_path(spark, "stream")
+    # The pattern also fits a table that is a single file, which a stream can't be pointed at.
+    ingest.stream_sales_ingest(spark, table_path(folder, "fact_sales") + "*", f"{root}/sales", f"{root}/sales_progress")
+    return root
+
+
+def stream_sales_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.read_ingested_sales(spark, f"{_ingested(spark, folder)}/sales")
+
+
+def stream_daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    root = _ingested(spark, folder)
+    ingest.stream_daily_sales(spark, f"{root}/sales", f"{root}/daily", f"{root}/daily_progress")
+    return ingest.read_daily_totals(spark, f"{root}/daily")
