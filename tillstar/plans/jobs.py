@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
-from tillstar.plans import baskets, churn_model, customers, demand, kpis, marts, views, warehouse
+from tillstar.plans import anomalies, baskets, churn_model, customers, demand, kpis, mart_audit, marts, persons, views, warehouse
 from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot
@@ -77,8 +77,33 @@ def customer_lifetime_value_job(spark: SparkSession, folder: str, as_of=DEFAULT_
 
 
 def churn_features_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the churn features and store them by date; returns what was stored."""
     st = Staging.open(spark, folder)
-    return marts.churn_features(st.sales, st.customers, as_of)
+    features = marts.churn_features(st.sales, st.customers, as_of)
+    path = scratch_path(spark, "churn-features")
+    marts.write_churn_features(features, path)
+    return spark.read.schema(features.schema).parquet(path)
+
+
+def mart_audit_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store the six marts, then run their declared tests; a failing one flags the run in the log."""
+    st = Staging.open(spark, folder)
+    root = scratch_path(spark, "marts")
+    stored = {}
+    for name, mart in warehouse.all_marts(st.sales, st.customers, st.products, st.stores, st.dates, as_of).items():
+        mart.write.parquet(f"{root}/{name}")
+        stored[name] = spark.read.schema(mart.schema).parquet(f"{root}/{name}")
+    audit = stabilize(mart_audit.audit_marts(stored))
+    _flag_failures("mart audit", audit.select(
+        F.col("mart").alias("table_name"), F.concat_ws("_", "test", "column_name").alias("rule"), F.lit("error").alias("severity"), "failing_rows"))
+    return audit
+
+
+def _flag_failures(what: str, audit: DataFrame) -> None:
+    try:
+        quality.assert_audit_passed(audit)
+    except quality.DataQualityError as failure:
+        logging.getLogger("tillstar.quality").error("%s failed: %s", what, failure)
 
 
 # -------------------------------------------------------------------- views
@@ -162,6 +187,20 @@ def basket_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.basket_metrics(raw.receipts, raw.receipt_lines)
 
 
+def product_affinity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_affinity(_raw(spark, folder).receipt_lines)
+
+
+def sales_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.sales_anomalies(Staging.open(spark, folder).sales)
+
+
+def customer_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    path = scratch_path(spark, "identities")
+    return persons.customer_identity_resolution(cleaning.dedup_latest(raw.fact_sales), raw.dim_customer, path)
+
+
 def payment_method_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.payment_method_mix(_raw(spark, folder).fact_sales)
 
@@ -305,10 +344,7 @@ def data_quality_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     Pipelines that must stop on failure call ``quality.assert_audit_passed``.
     """
     audit = stabilize(quality.data_quality_audit(_tables(spark, folder, STAR_TABLES)))
-    try:
-        quality.assert_audit_passed(audit)
-    except quality.DataQualityError as failure:
-        logging.getLogger("tillstar.quality").error("data quality audit failed: %s", failure)
+    _flag_failures("data quality audit", audit)
     return audit
 
 

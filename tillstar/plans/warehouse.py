@@ -32,6 +32,19 @@ MART_NAMES = ("product_performance", "store_performance", "regional_sales", "dai
               "customer_lifetime_value", "churn_features")
 
 
+def all_marts(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, dates: DataFrame,
+              as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The six marts by name, from the cleaned tables."""
+    return {
+        "product_performance": marts.product_performance(sales, products),
+        "store_performance": marts.store_performance(sales, stores),
+        "regional_sales": marts.regional_sales(sales, stores, products),
+        "daily_sales_trends": marts.daily_sales_trends(sales, dates),
+        "customer_lifetime_value": marts.customer_lifetime_value(sales, customers, as_of),
+        "churn_features": marts.churn_features(sales, customers, as_of),
+    }
+
+
 def _qualify(sql: str, namespace: str) -> str:
     for t in STAR_TABLES:
         sql = sql.replace(f"FROM {t}\n", f"FROM `{namespace}`.`{t}`\n").replace(f"FROM {t} ", f"FROM `{namespace}`.`{t}` ")
@@ -66,14 +79,7 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None, a
     products = spark.table(f"`{stg_ns}`.`clean_products`")
     stores = spark.table(f"`{stg_ns}`.`clean_stores`")
     dates = spark.table(f"`{stg_ns}`.`clean_dates`")
-    built = {
-        "product_performance": marts.product_performance(sales, products),
-        "store_performance": marts.store_performance(sales, stores),
-        "regional_sales": marts.regional_sales(sales, stores, products),
-        "daily_sales_trends": marts.daily_sales_trends(sales, dates),
-        "customer_lifetime_value": marts.customer_lifetime_value(sales, customers, as_of),
-        "churn_features": marts.churn_features(sales, customers, as_of),
-    }
+    built = all_marts(sales, customers, products, stores, dates, as_of)
     ts = F.lit(stamp).cast("timestamp")
     for name in MART_NAMES:
         df = built[name]
