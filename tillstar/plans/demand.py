@@ -65,14 +65,17 @@ def extended_churn_features(sales: DataFrame, customers: DataFrame, churn: DataF
 # ------------------------------------------------------------------ demand
 
 def demand_features(sales: DataFrame, products: DataFrame, dates: DataFrame, end=DEFAULT_AS_OF) -> DataFrame:
-    """Units per product and day on a dense grid, trailing 7/14/30-day units and calendar attributes."""
+    """Units per product and day on a dense grid, trailing 7/14/30-day units and calendar attributes.
+
+    The grid runs from a product's first sale to ``end``: each day with sales is
+    followed by the days without, up to the next one.
+    """
     enddate = as_date(end)
     buys = sales.filter(~F.col("is_return"))
-    daily = buys.groupBy("product_id", F.col("sale_date").alias("date")).agg(F.sum("quantity").alias("_u"))
-    first = buys.groupBy("product_id").agg(F.min("sale_date").alias("_first"))
-    # A product first sold after the end date has no grid days (sequence would count down).
-    grid = first.filter(F.col("_first") <= enddate).select("product_id", F.explode(F.sequence("_first", enddate)).alias("date"))
-    d = grid.join(daily, ["product_id", "date"], "left").withColumn("units", F.coalesce(F.col("_u"), F.lit(0)).cast("long"))
+    daily = buys.filter(F.col("sale_date") <= enddate).groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("_u"))
+    until = F.coalesce(F.date_sub(F.lead("sale_date").over(Window.partitionBy("product_id").orderBy("sale_date")), 1), enddate)
+    d = daily.withColumn("_until", until).withColumn("date", F.explode(F.sequence("sale_date", "_until")))
+    d = d.withColumn("units", F.coalesce(F.when(F.col("date") == F.col("sale_date"), F.col("_u")), F.lit(0)).cast("long"))
     w = Window.partitionBy("product_id").orderBy("date")
     trailing = [F.coalesce(F.sum("units").over(w.rowsBetween(-n, -1)), F.lit(0)).cast("long").alias(f"units_prev_{n}d") for n in TRAILING_DAYS]
     d = d.select("product_id", "date", "units", *trailing)

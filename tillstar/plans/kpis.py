@@ -71,24 +71,26 @@ def store_closure_impact(sales: DataFrame, stores: DataFrame, window_days: int =
     For every store with a closing date: revenue and purchase lines in the
     ``window_days`` before it closed, the mean revenue of the other stores of
     its region that sold in the same window, the ratio of the two (percent,
-    two places) and the lines dated after closing. Both joins are with
-    broadcast, dimension-sized tables, so the fact is never shuffled for them.
+    two places) and the lines dated after closing. Lines are summed per store
+    and day first, so the joins copy day totals, not lines.
     """
     closed = small_dimension(stores.filter(F.col("closing_date").isNotNull()).select(
         F.col("store_id").alias("closed_store_id"), F.col("region").alias("closed_region"), "closing_date"))
     regions = small_dimension(stores.select("store_id", "region"))
-    s = sales.filter(~F.col("is_return")).join(regions, "store_id", "inner")
+    days = sales.filter(~F.col("is_return")).groupBy("store_id", "sale_date").agg(
+        F.sum("net_amount").alias("net_amount"), F.count(F.lit(1)).alias("lines"))
+    s = days.join(regions, "store_id", "inner")
     in_window = s.region.eqNullSafe(closed.closed_region) & F.col("sale_date").between(
         F.date_sub("closing_date", window_days), F.date_sub("closing_date", 1))
     per = s.join(closed, in_window, "inner").groupBy("closed_store_id", "store_id").agg(
-        F.sum("net_amount").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
+        F.sum("net_amount").alias("_rev"), F.sum("lines").alias("_lines"))
     own = per.filter(F.col("store_id") == F.col("closed_store_id")).select(
         "closed_store_id", F.col("_rev").alias("revenue_before"), F.col("_lines").alias("lines_before"))
     peers = per.filter(F.col("store_id") != F.col("closed_store_id")).groupBy("closed_store_id").agg(
         F.count(F.lit(1)).alias("peer_stores"),
         F.try_divide(F.sum("_rev").cast("decimal(24,2)"), F.count(F.lit(1)).cast("decimal(20,0)")).alias("_peer"))
     after = s.join(closed, (F.col("store_id") == F.col("closed_store_id")) & (F.col("sale_date") > F.col("closing_date")),
-                   "inner").groupBy("closed_store_id").agg(F.count(F.lit(1)).alias("lines_after_closing"))
+                   "inner").groupBy("closed_store_id").agg(F.sum("lines").alias("lines_after_closing"))
     j = closed.join(own, "closed_store_id", "left").join(peers, "closed_store_id", "left").join(after, "closed_store_id", "left")
     return j.select(
         F.col("closed_store_id").alias("store_id"), F.col("closed_region").alias("region"), "closing_date",
@@ -255,19 +257,28 @@ def category_season_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def discount_response(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Units against discount percent per category, with each category's least-squares slope."""
+    """Units against discount percent per category, with each category's least-squares slope.
+
+    The slope comes from the per-discount totals, so the fact is read once.
+    """
     dim = small_dimension(products.select("product_id", "category"))
     j = _sales(fact).join(dim, "product_id", "inner")
     cells = j.groupBy("category", "discount_pct").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("quantity").cast("long").alias("units_sold"),
         F.avg(F.col("quantity").cast("double")).alias("avg_units"),
-    )
-    slopes = j.groupBy("category").agg(
-        F.regr_slope(F.col("quantity").cast("double"), F.col("discount_pct").cast("double")).alias("slope"),
-    )
-    out = cells.join(small_dimension(slopes), cells["category"].eqNullSafe(slopes["category"]), "left")
-    return out.select(cells["category"], "discount_pct", "transaction_count", "units_sold", "avg_units", "slope")
+        F.count("quantity").alias("n"),
+    )
+    category = Window.partitionBy("category")
+    used = F.col("discount_pct").isNotNull() & (F.col("n") > 0)
+    cells = cells.withColumn("x", F.when(used, F.col("discount_pct").cast("double")))
+    lines = F.sum(F.when(used, F.col("n"))).over(category)
+    off_x = F.col("x") - F.sum(F.col("x") * F.col("n")).over(category) / lines
+    off_y = F.col("avg_units") - F.sum(F.when(used, F.col("units_sold"))).over(category) / lines
+    cells = cells.withColumn("off_x", off_x).withColumn("off_y", off_y)
+    slope = F.sum(F.expr("n * off_x * off_y")).over(category) / F.sum(F.expr("n * off_x * off_x")).over(category)
+    varies = F.max("x").over(category) > F.min("x").over(category)
+    return cells.select("category", "discount_pct", "transaction_count", "units_sold", "avg_units", F.when(varies, slope).alias("slope"))
 
 
 def customer_kpis(customers: DataFrame, fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

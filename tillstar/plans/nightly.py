@@ -69,10 +69,15 @@ def _matches(r: DataFrame) -> DataFrame:
     )
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of a table ran to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def _saved_batch(spark: SparkSession, path: str, stored: DataFrame, extract: DataFrame, lookback_days: int) -> DataFrame:
     """The run's new sales: as saved by an earlier attempt, else found and saved now."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+    if not _complete(spark, path):
         new_sales(stored, extract, lookback_days).select(*stored.columns).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -98,7 +103,11 @@ def nightly_refresh(spark: SparkSession, state: WarehouseState, source: DataFram
     products, dates = clean_products(dim_product), clean_dates(dim_date)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
-    replace_table(refresh_daily_trends(spark.read.parquet(state.daily), stored_sales, batch, dates), state.daily)
+    if _complete(spark, state.daily):
+        daily = refresh_daily_trends(spark.read.parquet(state.daily), stored_sales, batch, dates)
+    else:  # an earlier run stopped while it replaced the mart
+        daily = daily_sales_trends(stored_sales, dates)
+    replace_table(daily, state.daily)
     rebuild_touched_products(spark, state.products, stored_sales, batch, products)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
