@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archives, contamination, language_model, mixing, near_duplicates, neighbours, repeats, toxicity, url_filter
+from tillstar.llm import archives, contamination, language_model, mixing, near_duplicates, neighbours, repeats, top_scores, toxicity, url_filter
 from tillstar.session import scratch_path, ship_package
 from tillstar.sources.tables import read_table
 
@@ -105,3 +105,9 @@ def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train(docs.filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), language_model.text_scores("text", model).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def top_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest whole-number scores of every fiftieth embedding among all others."""
+    ship_package(spark)
+    return top_scores.highest_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
