@@ -70,11 +70,14 @@ def _anchors(window: int, parts: int):
 
     def run(batches):
         for batch in batches:
-            for part in words.slices(batch, "text", 16 << 20):
-                w = words.split(part["text"])
-                at, h = _covered(w, size)
-                ids = part["id"].to_numpy()
-                yield from _deal(h, ids[np.searchsorted(w.first, at, "right") - 1], parts, first_too=True)
+            for many in words.slices(batch, "text", 16 << 20):
+                # Compared together, so that repeats among them need not travel, but split a few at a time.
+                found = []
+                for part in words.slices(many, "text", 2 << 20):
+                    w = words.split(part["text"])
+                    at, h = _covered(w, size)
+                    found.append((h, part["id"].to_numpy()[np.searchsorted(w.first, at, "right") - 1]))
+                yield from _deal(*(np.concatenate(x) for x in zip(*found, strict=True)), parts, first_too=True)
 
     return run
 
