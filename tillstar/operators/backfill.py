@@ -19,7 +19,7 @@ def write_days(sales: DataFrame, path: str) -> None:
 
 def read_days(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The sales stored by ``write_days``, with the columns of ``like``."""
-    return spark.read.schema(like.schema).parquet(path).filter("sale_id is not null").select(*like.columns)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def backfill_sales(spark: SparkSession, path: str, source: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def backfill_sales(spark: SparkSession, path: str, source: DataFrame) -> DataFra
     A sale counts under the date that the source gives it now. Only days with a
     difference are written again, each from the source alone, so a run that
     stopped part-way is finished by running it again. A day whose sales all moved
-    elsewhere keeps a row without an id, which ``read_days`` leaves out.
+    elsewhere keeps an empty file.
     """
     latest = dedup_latest(source)
     stored = read_days(spark, path, source)
@@ -43,6 +43,9 @@ def backfill_sales(spark: SparkSession, path: str, source: DataFrame) -> DataFra
     days = stabilize(both.groupBy(*_VERSION).agg(F.sum("side").alias("side")).filter("side != 0").select(F.col("sale_date").alias("day")).distinct())
     rows = latest.join(days, F.col("sale_date").eqNullSafe(F.col("day")), "left_semi")
     filled = rows.select("sale_date").distinct()
-    emptied = days.join(filled, F.col("sale_date").eqNullSafe(F.col("day")), "left_anti").select(F.col("day").alias("sale_date"))
-    write_days(rows.unionByName(emptied, allowMissingColumns=True), path)
+    emptied = days.join(filled, F.col("sale_date").eqNullSafe(F.col("day")), "left_anti").collect()  # calendar days
+    write_days(rows, path)
+    for r in emptied:
+        day = "__HIVE_DEFAULT_PARTITION__" if r.day is None else r.day
+        rows.drop("sale_date").limit(0).write.mode("overwrite").parquet(f"{path}/sale_date={day}")
     return report

@@ -4,10 +4,9 @@ Design points for large tables:
 
 * The extract is a date filter, pushed into the Parquet scan (or the JDBC
   query) so only recent rows are read.
-* The append anti-joins only the target's rows dated on or after the
-  watermark minus the buffer: a sale keeps its date across re-sends, so an
-  older stored row can never match. On a target partitioned by ``sale_date``
-  that side reads a few partitions, not the table.
+* The append compares ids, of which it reads one column of the stored table. What a
+  load adds is saved before the first write, so that a rerun after a stop does not
+  decide anew from a half-written table.
 * The daily mart is refreshed by recomputing only the days the batch touched
   (a semi-join that dynamic partition pruning turns into a partition filter)
   and then re-running the small window layer over one row per day.
@@ -25,6 +24,7 @@ from tillstar.operators.cleaning import dedup_latest
 from tillstar.operators.dims import small_dimension
 from tillstar.plans.marts import daily_totals, daily_trends_from_totals, product_performance
 from tillstar.session import stabilize
+from tillstar.sources.stored import is_complete
 
 # Late-arrival buffer of the nightly extract, in days.
 DEFAULT_LOOKBACK_DAYS = 2
@@ -42,39 +42,41 @@ def write_extract(extract: DataFrame, root: str, run_date, table: str = "fact_sa
     return path
 
 
-def high_water_mark(target: DataFrame, col: str = "sale_date"):
-    """Greatest ``col`` of the stored table (a single value)."""
-    return target.agg(F.max(col)).first()[0]
+def new_sales(target: DataFrame, batch: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    """The newest version of each batch sale that the stored table lacks, whatever its date.
+
+    With ``lookback_days``, only sales dated from that many days before the newest stored
+    date on.
+    """
+    if lookback_days is not None:
+        mark = target.agg(F.max("sale_date")).first()[0]
+        batch = batch.filter(F.col("sale_date") >= F.date_sub(F.lit(mark), lookback_days)) if mark else batch
+    return dedup_latest(batch).join(target.select("sale_id"), "sale_id", "left_anti")
 
 
-def new_sales(target: DataFrame, batch: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Batch rows to append: per new ``sale_id`` dated on or after the mark less the
-    buffer, its newest version. Ids stored under any date, or none, are skipped; only
-    the id column of the stored table is read for that."""
-    mark = high_water_mark(target)
-    if mark is None:
-        return dedup_latest(batch).join(target.select("sale_id"), "sale_id", "left_anti")
-    since = F.date_sub(F.lit(mark), lookback_days)
-    candidates = dedup_latest(batch.filter(F.col("sale_date") >= since))
-    return candidates.join(target.select("sale_id"), "sale_id", "left_anti")
+def load_record(spark: SparkSession, record_path: str, target: DataFrame, batch: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    """The sales that a load adds: as saved by an earlier attempt, else found and saved now."""
+    if not is_complete(spark, record_path):
+        new_sales(target, batch, lookback_days).select(*target.columns).write.mode("overwrite").parquet(record_path)
+    return spark.read.schema(target.schema).parquet(record_path)
 
 
-def incremental_append(spark: SparkSession, target_path: str, batch: DataFrame,
-                       lookback_days: int = DEFAULT_LOOKBACK_DAYS, partition_by: str | None = "sale_date") -> DataFrame:
-    """Append new sales to the stored table at ``target_path`` and return the appended rows.
+def incremental_append(spark: SparkSession, target_path: str, batch: DataFrame, record_path: str,
+                       lookback_days: int | None = None, partition_by: str | None = "sale_date") -> DataFrame:
+    """Append new sales to the stored table at ``target_path`` and return the load's record.
 
-    Stored rows are never rewritten. The rows to add are materialised before
-    the write, so the write does not re-read the target it changes. A rerun,
-    or a restart after a stop, finds the ids already stored and adds nothing
-    twice (each committed file is all-or-nothing).
+    The record is saved at ``record_path`` before anything is appended; each load needs a
+    path of its own. Stored rows are never rewritten. A rerun, also after a stop part-way,
+    appends what is still missing of the record, and nothing twice.
     """
     target = spark.read.parquet(target_path)
-    rows = stabilize(new_sales(target, batch, lookback_days).select(*target.columns))
-    writer = rows.write.mode("append")
+    record = load_record(spark, record_path, target, batch, lookback_days)
+    missing = stabilize(record.join(target.select("sale_id"), "sale_id", "left_anti").select(*target.columns))
+    writer = missing.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target_path)
-    return rows
+    return record
 
 
 def refresh_daily_trends(stored_mart: DataFrame, sales: DataFrame, batch: DataFrame, dates: DataFrame) -> DataFrame:
@@ -121,18 +123,6 @@ def refresh_product_performance(stored_mart: DataFrame, batch: DataFrame, produc
     )
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table at ``path`` with ``df``, also when ``df`` reads that table.
-
-    The result is checkpointed first, cutting its lineage to the old files.
-    """
-    stable = stabilize(df)
-    w = stable.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
-
-
 # Reference SQL of the nightly extract for run date 2025-10-31.
 INCREMENTAL_EXTRACT_SQL = "SELECT * FROM fact_sales WHERE sale_date >= DATE '2025-10-29'"
 

@@ -424,11 +424,10 @@ def conform_sales(fact: DataFrame, stores: DataFrame, products: DataFrame, custo
     return j.select(*fact.columns, failed.alias("failed_rules")).withColumn("accepted", F.size("failed_rules") == 0)
 
 
-def write_conformed(checked: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Accepted rows (source columns) to the conformed table, rejected rows with reasons to quarantine."""
-    source_cols = [c for c in checked.columns if c not in ("failed_rules", "accepted")]
-    checked.filter("accepted").select(*source_cols).write.mode(mode).parquet(accepted_path)
-    checked.filter("NOT accepted").write.mode(mode).parquet(quarantine_path)
+def write_conformed(checked: DataFrame, path: str) -> None:
+    """Store checked rows in one pass: the conformed table and the quarantine are the two
+    partitions, ``accepted=true`` and ``accepted=false``; rejected rows list their rules."""
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("accepted").parquet(path)
 
 
 # ------------------------------------------------------------- reference SQL

@@ -17,7 +17,7 @@ from tillstar.operators import cleaning, history, incremental, quality
 from tillstar.plans import anomalies, baskets, churn_model, customers, demand, kpis, mart_audit, marts, persons, views, warehouse
 from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path, stabilize
-from tillstar.sources import sinks, snapshot
+from tillstar.sources import sinks, snapshot, stored
 from tillstar.sources.schemas import RAW_TABLES, STAR_TABLES
 from tillstar.sources.tables import table_path
 from tillstar.streaming import ingest
@@ -353,11 +353,8 @@ def conform_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     w = _raw(spark, folder)
     checked = quality.conform_sales(w.fact_sales, w.dim_store, w.dim_product, w.dim_customer)
     root = scratch_path(spark, "conform")
-    quality.write_conformed(checked, f"{root}/conformed", f"{root}/quarantine")
-    accepted = spark.read.parquet(f"{root}/conformed").select(
-        "sale_id", "updated_at", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("failed_rules"))
-    rejected = spark.read.parquet(f"{root}/quarantine").select("sale_id", "updated_at", "accepted", "failed_rules")
-    return accepted.unionByName(rejected)
+    quality.write_conformed(checked, root)
+    return spark.read.schema(checked.schema).parquet(root).select("sale_id", "updated_at", "accepted", "failed_rules")
 
 
 def check_freshness_job(spark: SparkSession, folder: str, now="2025-11-01 05:00:00") -> DataFrame:
@@ -388,9 +385,9 @@ def scd1_upsert_stores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the store dimension to a working table, apply the changes in place, read it back."""
     w = _raw(spark, folder)
     path = scratch_path(spark, "stores") + "/dim_store"
-    w.dim_store.write.parquet(path)
-    incremental.replace_table(history.scd1_upsert(spark.read.parquet(path), w.store_updates), path)
-    return spark.read.parquet(path)
+    stored.replace_table(w.dim_store, path)
+    stored.replace_table(history.scd1_upsert(stored.read_current(spark, path), w.store_updates), path)
+    return stored.read_current(spark, path)
 
 
 def conformed_star_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,9 +403,9 @@ def refresh_customer_lifetime_job(spark: SparkSession, folder: str) -> DataFrame
     """Copy the customer dimension to a working table, replace it with the refreshed rows, read it back."""
     w = _raw(spark, folder)
     path = scratch_path(spark, "customers") + "/dim_customer"
-    w.dim_customer.write.parquet(path)
-    incremental.replace_table(history.refresh_customer_lifetime(spark.read.parquet(path), w.fact_sales), path)
-    return spark.read.parquet(path)
+    stored.replace_table(w.dim_customer, path)
+    stored.replace_table(history.refresh_customer_lifetime(stored.read_current(spark, path), w.fact_sales), path)
+    return stored.read_current(spark, path)
 
 
 def check_scd_ranges_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,15 +12,14 @@ from tillstar.operators.incremental import (
     DEFAULT_LOOKBACK_DAYS,
     incremental_append,
     incremental_extract,
-    new_sales,
     rebuild_touched_products,
     refresh_daily_trends,
-    replace_table,
     write_extract,
     write_product_mart,
 )
 from tillstar.operators.quality import reconcile_tables
 from tillstar.plans.marts import daily_sales_trends, product_performance
+from tillstar.sources.stored import read_current, replace_table
 
 
 @dataclass(frozen=True)
@@ -50,15 +49,15 @@ def build_state(spark: SparkSession, state: WarehouseState, sales: DataFrame, di
                 dim_date: DataFrame, partition_by: str | None = "sale_date") -> None:
     """Full build of the stored sales table (one row per sale) and the two marts from it.
 
-    The sales table is partitioned by day by default, so the append's check for
-    stored ids reads only the last few days.
+    The sales table is partitioned by day by default, so that refreshing a day reads
+    that day's files only.
     """
     w = dedup_latest(sales).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(state.sales)
     stored = clean_sales(spark.read.parquet(state.sales))
-    daily_sales_trends(stored, clean_dates(dim_date)).write.mode("overwrite").parquet(state.daily)
+    replace_table(daily_sales_trends(stored, clean_dates(dim_date)), state.daily)
     write_product_mart(product_performance(stored, clean_products(dim_product)), state.products)
 
 
@@ -69,19 +68,6 @@ def _matches(r: DataFrame) -> DataFrame:
     )
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last write of a table ran to its end."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
-
-
-def _saved_batch(spark: SparkSession, path: str, stored: DataFrame, extract: DataFrame, lookback_days: int) -> DataFrame:
-    """The run's new sales: as saved by an earlier attempt, else found and saved now."""
-    if not _complete(spark, path):
-        new_sales(stored, extract, lookback_days).select(*stored.columns).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def nightly_refresh(spark: SparkSession, state: WarehouseState, source: DataFrame, dim_product: DataFrame,
                     dim_date: DataFrame, run_date, lookback_days: int = DEFAULT_LOOKBACK_DAYS,
                     partition_by: str | None = "sale_date") -> DataFrame:
@@ -97,24 +83,19 @@ def nightly_refresh(spark: SparkSession, state: WarehouseState, source: DataFram
     stopped anywhere is finished by running it again.
     """
     extract_path = write_extract(incremental_extract(source, run_date, lookback_days), state.extracts, run_date)
-    added = _saved_batch(spark, f"{state.root}/batches/{run_date}", spark.read.parquet(state.sales), spark.read.parquet(extract_path), lookback_days)
-    incremental_append(spark, state.sales, added, lookback_days, partition_by)
+    added = incremental_append(spark, state.sales, spark.read.parquet(extract_path), f"{state.root}/loads/{run_date}", partition_by=partition_by)
     batch = clean_sales(added)
     products, dates = clean_products(dim_product), clean_dates(dim_date)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
-    if _complete(spark, state.daily):
-        daily = refresh_daily_trends(spark.read.parquet(state.daily), stored_sales, batch, dates)
-    else:  # an earlier run stopped while it replaced the mart
-        daily = daily_sales_trends(stored_sales, dates)
-    replace_table(daily, state.daily)
+    replace_table(refresh_daily_trends(read_current(spark, state.daily), stored_sales, batch, dates), state.daily)
     rebuild_touched_products(spark, state.products, stored_sales, batch, products)
 
     stored_sales = clean_sales(spark.read.parquet(state.sales))
     sales_table = spark.read.parquet(state.sales)
     checks = [
         ("sales_table", reconcile_tables(sales_table.select(*source.columns), dedup_latest(source), ["sale_id"])),
-        ("daily_sales_trends", reconcile_tables(spark.read.parquet(state.daily), daily_sales_trends(stored_sales, dates), ["sale_date"])),
+        ("daily_sales_trends", reconcile_tables(read_current(spark, state.daily), daily_sales_trends(stored_sales, dates), ["sale_date"])),
         ("product_performance", reconcile_tables(spark.read.parquet(state.products).drop("product_bucket"),
                                                 product_performance(stored_sales, products), ["product_id"])),
     ]

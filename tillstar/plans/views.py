@@ -266,21 +266,18 @@ def store_ranking_basic(fact: DataFrame, stores: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- daily star
 
 def _daily_star(fact: DataFrame, stores: DataFrame, products: DataFrame, distinct_counts: bool) -> DataFrame:
+    """Totals by day, store, category and customer first, so that distinct counts, which
+    multiply their input, get few rows."""
     sdim = small_dimension(stores.select("store_id", "region", "country"))
     pdim = small_dimension(products.select("product_id", "category"))
-    aggs = [
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("quantity").cast("long").alias("total_units_sold"),
-        F.sum("net_amount").alias("total_sales_revenue"),
-        F.sum("cost_amount").alias("total_cost"),
-        F.sum("margin_amount").alias("total_profit"),
-    ]
-    if distinct_counts:
-        aggs += [F.countDistinct("customer_id").alias("unique_customers"), F.countDistinct("store_id").alias("stores_active")]
-    g = (
-        _sales(fact).join(sdim, "store_id", "inner").join(pdim, "product_id", "inner")
-        .groupBy("sale_date", "region", "country", "category").agg(*aggs)
-    )
+    customer = ["customer_id"] if distinct_counts else []
+    sums = {"total_units_sold": "quantity", "total_sales_revenue": "net_amount", "total_cost": "cost_amount", "total_profit": "margin_amount"}
+    first = _sales(fact).join(pdim, "product_id", "inner").groupBy("sale_date", "store_id", "category", *customer).agg(
+        F.count(F.lit(1)).alias("transaction_count"), *[F.sum(c).alias(name) for name, c in sums.items()])
+    distinct = [F.countDistinct("customer_id").alias("unique_customers"), F.countDistinct("store_id").alias("stores_active")]
+    g = first.join(sdim, "store_id", "inner").groupBy("sale_date", "region", "country", "category").agg(
+        *[F.sum(c).alias(c) for c in ("transaction_count", *sums)], *(distinct if distinct_counts else []))
+    g = g.select(*[F.col(c).cast("decimal(20,2)").alias(c) if c.startswith("total_") and c != "total_units_sold" else F.col(c) for c in g.columns])
     cols = [
         "sale_date", "region", "country", "category", "transaction_count", "total_units_sold",
         "total_sales_revenue", "total_cost", "total_profit",

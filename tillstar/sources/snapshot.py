@@ -1,7 +1,8 @@
 """Dated Parquet snapshots: export source tables, discover a snapshot, load it.
 
 A snapshot is a folder ``<root>/<yyyy-MM-dd>/`` with one Parquet table (file or
-folder) per source table, named by the table. Row counts are read back from
+folder) per source table, named by the table. An export also stores its manifest, under
+``<root>/manifests/<yyyy-MM-dd>``; a load follows it where there is one. Row counts are read back from
 what was written (for Parquet, from the files' footers), so they describe the
 stored result rather than the input.
 """
@@ -13,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillstar.sources.stored import is_complete
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -28,8 +31,9 @@ def snapshot_export(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     """Write each table unchanged as Snappy Parquet under ``<root>/<run_date>/<name>``.
 
     ``tables`` is written in its given order (dimensions before the fact). An
-    existing table folder of the same date is replaced. Returns the manifest
-    (table_name, row_count, path); any unreadable table fails the run first.
+    existing table folder of the same date is replaced. Stores and returns the manifest
+    (table_name, row_count, path); any unreadable table fails the run first. Tables that
+    only an earlier export of the date had stay in the folder, but not in the manifest.
     """
     folder = dated_folder(root, run_date)
     manifest = []
@@ -37,12 +41,19 @@ def snapshot_export(spark: SparkSession, tables: Mapping[str, DataFrame], root:
         path = f"{folder}/{name}"
         df.write.mode("overwrite").option("compression", "snappy").parquet(path)
         manifest.append((name.lower(), spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+    exported = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+    exported.coalesce(1).write.mode("overwrite").json(_manifest_folder(root, run_date))
+    return exported
+
+
+def _manifest_folder(root: str, run_date) -> str:
+    return f"{root.rstrip('/')}/manifests/{run_date}"
 
 
 def snapshot_discover(spark: SparkSession, root: str, run_date) -> list[tuple[str, str]]:
     """(table name, path) of every Parquet file or folder directly in the dated folder.
 
+    If the export left a manifest, only the tables it lists count.
     Lists one directory through the Hadoop file system of its URI, so local
     paths and object stores work alike. No table files is an error.
     """
@@ -59,6 +70,10 @@ def snapshot_discover(spark: SparkSession, root: str, run_date) -> list[tuple[st
             stem = name[: -len(".parquet")] if name.endswith(".parquet") else name
             if st.isDirectory() or name.endswith(".parquet"):
                 found.append((stem, st.getPath().toString()))
+    manifest = _manifest_folder(root, run_date)
+    if is_complete(spark, manifest):
+        listed = {r.table_name for r in spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()}
+        found = [f for f in found if f[0].lower() in listed]
     if not found:
         raise FileNotFoundError(f"no table files in snapshot folder {folder}")
     return sorted(found)
