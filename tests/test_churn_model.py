@@ -149,3 +149,20 @@ def test_rule_churn_score_examples(spark):
     assert got[1] == 54 and got[3] == 1
     # one sale of 0 spend at 200 days: a = 100, b = 45, c = 100 -> 0.5*100 + 0.3*45 + 0.2*100 = 83.5 -> 84
     assert got[2] == 84
+
+
+def test_future_labels_count_the_next_quarter_only(spark):
+    """Made-up customers: back in time, back a day late, only a return, churned already, never back."""
+    sales = spark.createDataFrame([(1, "2025-07-31", False), (2, "2025-08-01", False), (3, "2025-05-01", True), (4, "2025-05-01", False), (5, "2025-04-30", False)], "customer_id long, d string, is_return boolean")
+    sales = sales.selectExpr("customer_id", "cast(d as date) as sale_date", "is_return")
+    numbers = ["1.0D as spend_prev_90d", "0.0D as return_rate", "1.0D as avg_days_between_purchases", "2L as purchase_count", "true as loyalty_member"]
+    features = spark.range(1, 6).selectExpr("id as customer_id", *numbers, "id = 4 as is_churned")
+    frame = churn_model.future_frame(features, sales, "2025-04-30")
+    assert {r.customer_id: r.label for r in frame.collect()} == {1: 0, 2: 1, 3: 1, 5: 1}
+
+
+def test_future_model_is_saved_with_its_report(spark, sf001):
+    report = {r.class_label: r for r in jobs.future_churn_model_job(spark, sf001).collect()}
+    assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+    assert report["0"].support + report["1"].support == report["accuracy"].support > 0
+    assert report["macro avg"].f1 == pytest.approx((report["0"].f1 + report["1"].f1) / 2)

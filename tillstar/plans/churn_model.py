@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import as_date
 from tillstar.operators.ranking import global_rank, running_totals
 from tillstar.session import stabilize
 
@@ -32,6 +33,9 @@ TEST_SHARE = 0.2
 LEAKAGE_CUTOFF_DAYS = 92
 LEAKAGE_HIGH, LEAKAGE_LOW = 0.85, 0.15
 
+# Days ahead in which a customer must buy to count as retained.
+FUTURE_DAYS = 92
+
 # Risk tiers on the unrounded churn probability.
 HIGH_RISK_FROM, MEDIUM_RISK_FROM, CHURN_FROM = 0.6, 0.3, 0.5
 
@@ -292,55 +296,76 @@ def select_best(aucs: dict[str, float | None]) -> str:
     return "logistic_regression"
 
 
-def train_churn_model(features: DataFrame, path: str | None = None, seed: int = SEED,
-                      source: str = "churn_features") -> TrainedChurnModel:
-    """Prepare, split, fit the baseline, logistic regression and forest, pick and save the winner.
+def _train(train: DataFrame, test: DataFrame, path: str | None, seed: int, about: dict) -> TrainedChurnModel:
+    """Fit the baseline, logistic regression and forest, pick and save the winner.
 
-    The prepared frame is materialised once; only the fitted models and a few
-    metrics come back to the driver. With ``path`` the winning pipeline (scaler
-    included) is saved to ``<path>/model`` and its metadata to ``<path>/metadata``.
+    Only the fitted models and a few metrics come back to the driver. With ``path`` the
+    winning pipeline (scaler included) is saved to ``<path>/model`` and its metadata,
+    which start with ``about``, to ``<path>/metadata``.
     """
-    frame = stabilize(stratified_split(prepare_training_frame(features), TEST_SHARE, seed))
-    train = with_class_weights(frame.filter(F.col("split") == "train"))
-    test = frame.filter(F.col("split") == "test")
-    counts = {r.split: r["count"] for r in frame.groupBy("split").count().collect()}
-    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
-    churn_rate = frame.agg(F.avg(F.col("label").cast("double"))).first()[0]
+    spark = train.sparkSession
+    train = with_class_weights(train)
+    n_train, n_test = train.count(), test.count()
     stats_rows = [r.asDict() for r in standardize_fit(train).orderBy("position").collect()]
-
-    logistic = fit_logistic(train, stats_rows, n_train)
-    forest = fit_forest(train, seed)
-    scored = {
-        "baseline": baseline_scores(train, test, seed).select("label", "score"),
-        "logistic_regression": churn_probability(logistic, test).select("label", F.col("_p").alias("score")),
-        "random_forest": churn_probability(forest, test).select("label", F.col("_p").alias("score")),
-    }
+    models = {"logistic_regression": fit_logistic(train, stats_rows, n_train), "random_forest": fit_forest(train, seed)}
+    scored = {"baseline": baseline_scores(train, test, seed).select("label", "score")}
+    scored |= {name: churn_probability(m, test).select("label", F.col("_p").alias("score")) for name, m in models.items()}
     aucs = {name: roc_auc(df).first().auc for name, df in scored.items()}
     winner = select_best(aucs)
-    model = logistic if winner == "logistic_regression" else forest
-    spark = features.sparkSession
-    candidates = spark.createDataFrame(
-        [(m, aucs[m], m == winner, None if aucs[m] is None or aucs["baseline"] is None else aucs[m] - aucs["baseline"])
-         for m in ("baseline", "logistic_regression", "random_forest")],
-        "model string, auc double, is_winner boolean, lift double",
-    )
-    importances = dict(zip(FEATURES, forest.stages[-1].featureImportances.toArray().tolist()))
-    metadata = {
+    report = classification_report(scored[winner].withColumn("prediction", (F.col("score") >= CHURN_FROM).cast("int")))
+    lifts = {m: None if auc is None or aucs["baseline"] is None else auc - aucs["baseline"] for m, auc in aucs.items()}
+    candidates = spark.createDataFrame([(m, aucs[m], m == winner, lifts[m]) for m in aucs], "model string, auc double, is_winner boolean, lift double")
+    importances = dict(zip(FEATURES, models["random_forest"].stages[-1].featureImportances.toArray().tolist()))
+    metadata = about | {
         "model_type": winner,
         "trained_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(),
-        "source_table": source,
-        "train_rows": n_train, "test_rows": n_test, "churn_rate": churn_rate,
-        "auc": aucs[winner], "baseline_auc": aucs["baseline"],
-        "lift": None if aucs[winner] is None or aucs["baseline"] is None else aucs[winner] - aucs["baseline"],
-        "features": list(FEATURES), "excluded_features": list(LEAKY_FEATURES), "target": "is_churned",
+        "train_rows": n_train, "test_rows": n_test,
+        "auc": aucs[winner], "baseline_auc": aucs["baseline"], "lift": lifts[winner],
+        "features": list(FEATURES), "excluded_features": list(LEAKY_FEATURES),
         "thresholds": {"high": HIGH_RISK_FROM, "medium": MEDIUM_RISK_FROM, "churn": CHURN_FROM},
         "all_aucs": aucs,
+        "classification_report": [r.asDict() for r in report.collect()],
         "feature_importances": importances if winner == "random_forest" else None,
     }
     if path:
-        model.write().overwrite().save(f"{path}/model")
+        models[winner].write().overwrite().save(f"{path}/model")
         spark.createDataFrame([(json.dumps(metadata),)], "metadata string").write.mode("overwrite").json(f"{path}/metadata")
-    return TrainedChurnModel(model, metadata, candidates, forest)
+    return TrainedChurnModel(models[winner], metadata, candidates, models["random_forest"])
+
+
+def train_churn_model(features: DataFrame, path: str | None = None, seed: int = SEED,
+                      source: str = "churn_features") -> TrainedChurnModel:
+    """Train on a seeded 80/20 split of the churn features, whose label is today's churn flag."""
+    frame = stabilize(stratified_split(prepare_training_frame(features), TEST_SHARE, seed))
+    churn_rate = frame.agg(F.avg(F.col("label").cast("double"))).first()[0]
+    train, test = (frame.filter(F.col("split") == part) for part in ("train", "test"))
+    return _train(train, test, path, seed, {"source_table": source, "churn_rate": churn_rate, "target": "is_churned"})
+
+
+def future_frame(features: DataFrame, sales: DataFrame, as_of, days: int = FUTURE_DAYS) -> DataFrame:
+    """Customers who are still active at ``as_of``, labelled 1 if they buy nothing in the ``days`` after it."""
+    ahead = F.datediff("sale_date", as_date(as_of))
+    back = sales.filter(~F.col("is_return") & ahead.between(1, days)).select("customer_id", F.lit(0).alias("label")).distinct()
+    active = features.filter(~F.col("is_churned"))
+    return active.select("customer_id", *model_inputs(active)).join(back, "customer_id", "left").fillna(1, ["label"])
+
+
+def train_future_churn_model(snapshots: dict[str, DataFrame], sales: DataFrame, path: str | None = None, seed: int = SEED) -> TrainedChurnModel:
+    """Learn who will stay away from an earlier snapshot and prove it on a later one.
+
+    ``snapshots``: churn features by date, the training one first. Labels come from the
+    purchases after each date, so no feature can give them away.
+    """
+    (trained_on, early), (tested_on, late) = snapshots.items()
+    train, test = stabilize(future_frame(early, sales, trained_on)), stabilize(future_frame(late, sales, tested_on))
+    about = {"trained_on": trained_on, "tested_on": tested_on, "target": f"no purchase in the following {FUTURE_DAYS} days"}
+    return _train(train, test, path, seed, about)
+
+
+def report_frame(spark: SparkSession, metadata: dict) -> DataFrame:
+    """The winner's classification report, as saved with the model."""
+    rows = [tuple(r[c] for c in ("class_label", "precision", "recall", "f1", "support")) for r in metadata["classification_report"]]
+    return spark.createDataFrame(rows, "class_label string, precision double, recall double, f1 double, support long")
 
 
 def metadata_frame(spark: SparkSession, metadata: dict) -> DataFrame:

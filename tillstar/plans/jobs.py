@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
-from tillstar.plans import anomalies, baskets, churn_model, customers, demand, kpis, mart_audit, marts, persons, views, warehouse
+from tillstar.plans import anomalies, baskets, catalog_views, churn_model, customers, demand, kpis, mart_audit, marts, persons, views, warehouse
 from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot, stored
@@ -480,6 +480,17 @@ def partitioned_fact_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.partition_summary(spark, path)
 
 
+def publish_analytic_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the source tables where they lie and publish the analyses over them as views."""
+    root = scratch_path(spark, "views")
+    tag = root.rsplit("-", 1)[-1]
+    for namespace in (f"source_{tag}", f"analytics_{tag}"):
+        snapshot.ensure_namespace(spark, namespace, f"{root}/{namespace}")
+    for table in catalog_views.SOURCES:
+        snapshot.external_table(spark, table_path(folder, table), f"source_{tag}.{table}")
+    return catalog_views.publish_views(spark, f"source_{tag}", f"analytics_{tag}")
+
+
 def warehouse_build_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Full nightly rebuild into fresh raw, staging and marts namespaces."""
     root = scratch_path(spark, "warehouse")
@@ -593,6 +604,15 @@ def train_churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return churn_model.metadata_frame(spark, churn_model.load_metadata(spark, path))
 
 
+def future_churn_model_job(spark: SparkSession, folder: str, train_as_of="2025-04-30", test_as_of="2025-07-31") -> DataFrame:
+    """Train on who stayed away after one quarter's end, test on the next; the saved winner's report."""
+    st = Staging.open(spark, folder)
+    path = scratch_path(spark, "future-churn-model")
+    snapshots = {d: marts.churn_features(st.sales, st.customers, d) for d in (train_as_of, test_as_of)}
+    churn_model.train_future_churn_model(snapshots, st.sales, path)
+    return churn_model.report_frame(spark, churn_model.load_metadata(spark, path))
+
+
 def score_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     path = _model_path(spark, folder)
     out = scratch_path(spark, "churn-scores")

@@ -102,13 +102,18 @@ def snapshot_load(spark: SparkSession, root: str, run_date, namespace: str = "ra
     return spark.createDataFrame(out, "table_name string, rows_loaded long")
 
 
+def external_table(spark: SparkSession, path: str, name: str) -> None:
+    """Register Parquet files as a table that reads them where they lie."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+
+
 def external_table_copy(spark: SparkSession, path: str, external_name: str, managed_name: str) -> DataFrame:
     """Register Parquet files as an external table, then copy it into a managed table.
 
     The external table reads the files where they lie; the managed copy is a
     CTAS. Returns the managed table.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {external_name} USING parquet LOCATION '{path}'")
+    external_table(spark, path, external_name)
     spark.sql(f"CREATE TABLE {managed_name} USING parquet AS SELECT * FROM {external_name}")
     return spark.table(managed_name)
 
