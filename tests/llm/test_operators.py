@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up tables with odd rows."""
 
+import os
 import random
 import re
 from itertools import combinations
@@ -105,6 +106,27 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert sum(r.target for r in by) == pytest.approx(sum(r.size for r in by))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivered_sources_come_near_their_targets(spark, folder):
+    """Within 5 % wherever small documents can make up for large ones, with targets found anew."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/documents.parquet")
+    docs = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("size"), F.lit(1).alias("_id"), F.lit(1).alias("of"))
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "source_size", "target", "copies"] and mixed.count() == docs.count()
+    assert mixed.filter("copies not between 0 and 3").isEmpty()
+    sizes = {r.source: r.size for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, open_, left, want = {s: 1 + i % 3 for i, s in enumerate(names)}, set(names), sum(sizes.values()), {}
+    while open_:
+        share = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if weight[s] * share > 3 * sizes[s]}
+        want |= {s: 3 * sizes[s] if full else weight[s] * share for s in full or open_}
+        left -= sum(3 * sizes[s] for s in full)
+        open_ -= full or set(names)
+    for r in mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+        assert r.target == pytest.approx(want[r.source]) and r.taken == pytest.approx(r.target, rel=0.05), r
+
+
 def test_toxicity_finds_held_out_texts_and_ignores_groups(spark):
     # Made-up texts: "zonk" marks the toxic ones, most of which also mention women.
     rng = random.Random(1)
@@ -193,6 +215,16 @@ def test_url_rules_then_links(spark):
     }
 
 
+def test_doubt_spreads_far_but_not_through_shared_endings(spark):
+    """Made-up hosts: a chain of 20 links ends at a blocked one; two sites share only the ending co.uk."""
+    link = '<a href="http://{}/x">'.format
+    pages = [(i, f"http://h{i}.org/", link(f"h{i + 1}.org"), 0) for i in range(20)] + [(20, "http://h20.org/", "", 0), (30, "http://bad.co.uk/", "", 0), (31, "http://good.co.uk/", "", 0), (32, "http://www.bad.co.uk/", "", 0)]
+    rules = [url_filter.Rule("block", "h20.org"), url_filter.Rule("block", "bad.co.uk")]
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string, doubted int"), rules)
+    assert got.columns == ["page_id", "url", "html", "doubted", "host", "path", "rule", "verdict"]
+    assert {r.page_id for r in got.collect() if r.verdict == "allow"} == {31}
+
+
 def test_empty_tables(spark, texts):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

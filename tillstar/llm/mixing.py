@@ -5,8 +5,9 @@ say 1.4 times. Every document gets the whole part, and whether it occurs once mo
 is decided by pivotal rounding: two open documents pass words between them at
 random until one is settled at all or nothing, and the other goes on to meet the
 next. Nothing is lost on the way, so a source misses its target by less than one
-document. Documents meet in blocks, and what is left open of each block meets in
-the next, smaller level, so no task sees more than a block at a time.
+document, and small documents then make up for what that one leaves. Documents meet
+in blocks, and what is left open of each block meets in the next, smaller level, so no
+task sees more than a block at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 64  # documents that meet in one task's array, on average
+SPARE = 6  # documents of each source, order of size and number of copies that may make up for a miss
 
 
 def mix_sources(
@@ -37,6 +39,7 @@ def mix_sources(
     ids, sizes and ``seed``. Rows that agree in id, source and size get one common
     decision. Existing columns of the three names are replaced.
     """
+    # Whole rows as one column, so that none of theirs clashes with the names used here.
     docs = docs.drop("source_size", "target", "copies")
     size = F.coalesce(F.col(size_col).cast("long"), F.lit(0))
     units = docs.groupBy(F.col(source_col).alias("source"), F.col(id_col).alias("id"), size.alias("one")).agg(F.count(F.lit(1)).alias("rows"))
@@ -70,9 +73,40 @@ def mix_sources(
     drawn = settled[0]
     for more in settled[1:]:
         drawn = drawn.union(more)
-    drawn = drawn.select(F.col("source").alias("_of"), F.col("unit.id").alias("_id"), F.col("unit.one").alias("_one"), "source_size", "target", F.col("unit.whole").alias("copies"))
-    same = F.col(source_col).eqNullSafe(F.col("_of")) & F.col(id_col).eqNullSafe(F.col("_id")) & (size == F.col("_one"))
-    return docs.join(drawn, same).drop("_of", "_id", "_one")
+    drawn = drawn.select("source", "source_size", "target", "unit.id", "unit.one", "unit.size", F.col("unit.whole").alias("copies")).checkpoint()
+    changes = _made_up(drawn, max_copies).select(F.col("source").alias("of"), F.col("id").alias("changed"), F.col("one").alias("words"), "change")
+    same = F.col("source").eqNullSafe(F.col("of")) & F.col("id").eqNullSafe(F.col("changed")) & (F.col("one") == F.col("words"))
+    drawn = drawn.join(changes, same, "left").select("source", "source_size", "target", "id", "one", (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"), F.col(id_col).alias("key"), size.alias("words"))
+    same = F.col("of").eqNullSafe(F.col("source")) & F.col("key").eqNullSafe(F.col("id")) & (F.col("words") == F.col("one"))
+    return rows.join(drawn, same).select("row.*", "source_size", "target", "copies")
+
+
+def _made_up(drawn: DataFrame, max_copies: int) -> DataFrame:
+    """Documents to take once more or once less (``change``), so that sources come nearer their targets.
+
+    Of each order of size, a few documents offer themselves, taken and left out ones alike. From the largest down, each
+    is added or removed if that brings the source nearer.
+    """
+    missed = drawn.groupBy(F.col("source").alias("of")).agg(F.first("target").alias("wanted"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    missed = missed.select("of", (F.col("wanted") - F.col("taken")).alias("miss"))
+    useful = (F.col("size") > 0) & (F.col("size") < 2 * F.abs("miss"))
+    offered = drawn.join(missed, F.col("source").eqNullSafe(F.col("of"))).filter(useful).withColumn("order", F.floor(F.log2("size")))
+    unit = F.struct("size", "id", "one", "copies")
+    some = offered.groupBy("source", "miss", "order", "copies").agg(*[F.min_by(unit, F.xxhash64("id", "one", F.lit(k))).alias(f"unit{k}") for k in range(SPARE)])
+    units = F.array_distinct(F.flatten(F.collect_list(F.array(*[f"unit{k}" for k in range(SPARE)]))))
+    by_source = some.groupBy("source", "miss").agg(F.sort_array(units, asc=False).alias("units"))
+    by_source = by_source.withColumn("used", F.transform(F.slice("units", 1, 0), lambda u: F.struct(u.alias("unit"), F.lit(0).alias("change"))))
+
+    def step(state: Column, new: Column) -> Column:
+        more = state["open"] > 0
+        fits = (new["size"] < 2 * F.abs(state["open"])) & F.when(more, new["copies"] < max_copies).otherwise(new["copies"] > 0)
+        change = F.when(more, 1).otherwise(-1)
+        used = F.concat(state["used"], F.array(F.struct(new.alias("unit"), change.alias("change"))))
+        return F.struct(F.when(fits, state["open"] - change * new["size"]).otherwise(state["open"]).alias("open"), F.when(fits, used).otherwise(state["used"]).alias("used"))
+
+    used = F.aggregate("units", F.struct(F.col("miss").alias("open"), F.col("used")), step)["used"]
+    return by_source.select("source", F.explode(used).alias("u")).select("source", "u.unit.id", "u.unit.one", "u.change")
 
 
 def _targets(sources: DataFrame, weights: tuple[int, ...], max_copies: int) -> DataFrame:

@@ -13,6 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.words import free_name
+
+# Under two-letter country endings these are shared by unrelated sites, as in co.uk.
+SHARED = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "mil", "ne", "net", "nom", "or", "org")
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -40,15 +45,17 @@ def url_path(url: Column | str) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[Rule], url_col: str = "url", html_col: str = "html", threshold: float = 0.0, damping: float = 0.85, rounds: int = 12
+    pages: DataFrame, rules: list[Rule], url_col: str = "url", html_col: str = "html", threshold: float = 0.0, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` (null if none) and the ``verdict``, allow or block.
 
     The longest rule that fits decides, the first of equals. Else a page is blocked
     if its host's distrust exceeds its trust by more than ``threshold``; a host that
     neither reaches is allowed. Links within a host count for nothing; a host and
-    its parent domain count as linked both ways. Existing columns of the four names
-    are replaced. Rules become one expression, so keep them to some hundreds.
+    its parent domain count as linked both ways, unless that is an ending such as co.uk.
+    Scores spread until they reach no further host and all of them together grow by less
+    than a share of ``tolerance``. Existing columns of the four names are replaced. Rules
+    become one expression, so keep them to some hundreds.
     """
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(url_col), "path": url_path(url_col)})
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -57,12 +64,12 @@ def judge_urls(
         rule, verdict = F.when(fits, F.lit(r.name)).otherwise(rule), F.when(fits, F.lit(r.verdict)).otherwise(verdict)
     ruled = pages.withColumns({"rule": rule, "verdict": verdict})
 
-    scores = _propagate(_host_links(ruled, html_col), _seeds(ruled), damping, rounds)
-    doubted = scores.groupBy("host").agg(F.sum(F.when(F.col("bad"), F.col("score")).otherwise(-F.col("score"))).alias("doubt"))
-    blocked = doubted.filter(F.col("doubt") > threshold).select(F.col("host").alias("_doubted"))
-    joined = ruled.join(blocked, ruled["host"] == F.col("_doubted"), "left")
-    by_method = F.when(F.col("_doubted").isNull(), "allow").otherwise("block")
-    return joined.withColumn("verdict", F.coalesce("verdict", by_method)).drop("_doubted")
+    scores = _propagate(_host_links(ruled, html_col), _seeds(ruled), damping, tolerance)
+    doubt = scores.groupBy("host").agg(F.sum(F.when(F.col("bad"), F.col("score")).otherwise(-F.col("score"))).alias("doubt"))
+    doubted = free_name(ruled.columns, "doubted")
+    joined = ruled.join(doubt.filter(F.col("doubt") > threshold).select("host", F.lit("block").alias(doubted)), "host", "left")
+    judged = joined.withColumn("verdict", F.coalesce("verdict", doubted, F.lit("allow")))
+    return judged.select(*[F.col(f"`{c}`") for c in ruled.columns])
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def _host_links(pages: DataFrame, html_col: str) -> DataFrame:
     targets = F.array_distinct(F.transform(F.regexp_extract_all(html_col, F.lit(_LINK), 1), lambda u: url_host(F.concat(F.lit("http:"), F.regexp_replace(u, "(?i)^https?:", "")))))
     links = pages.select("host", F.explode(targets).alias("to")).groupBy("host", "to").agg(F.count(F.lit(1)).alias("pages"))
     hosts = pages.select("host").distinct()
-    parents = hosts.select("host", F.regexp_replace("host", r"^[^.]*\.", "").alias("to"), F.lit(1).cast("long").alias("pages")).filter(F.col("to").contains("."))
+    parents = hosts.select("host", F.regexp_replace("host", r"^[^.]*\.", "").alias("to"), F.lit(1).cast("long").alias("pages")).filter(F.col("to").contains(".") & ~F.col("to").rlike(rf"^({'|'.join(SHARED)})\.[a-z]{{2}}$"))
     both = links.union(parents).union(parents.select("to", "host", "pages")).filter("host != to and host != '' and to != ''")
     ways = F.explode(F.array(F.struct(F.lit(False).alias("bad"), F.col("host").alias("a"), F.col("to").alias("b")), F.struct(F.lit(True).alias("bad"), F.col("to").alias("a"), F.col("host").alias("b"))))
     edges = both.select(ways.alias("e"), "pages").groupBy("e.bad", "e.a", "e.b").agg(F.sum("pages").alias("pages")).checkpoint()
@@ -88,13 +95,16 @@ def _host_links(pages: DataFrame, html_col: str) -> DataFrame:
     return edges.join(out, ["bad", "a"]).select("bad", F.col("a").alias("host"), F.col("b").alias("to"), (F.col("pages") / F.col("all")).alias("share")).checkpoint()
 
 
-def _propagate(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """Personalised PageRank of both kinds after a fixed number of rounds."""
+def _propagate(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Personalised PageRank of both kinds."""
     start = seeds.select("bad", "host", (F.col("seed") * (1 - damping)).alias("score"))
-    scores = start
-    for turn in range(1, rounds + 1):
-        moved = edges.join(scores, ["bad", "host"]).select("bad", F.col("to").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
-        scores = moved.union(start).groupBy("bad", "host").agg(F.sum("score").alias("score"))
-        if turn % 3 == 0:
-            scores = scores.checkpoint()
-    return scores
+    scores, reached, total = start, 0, 0.0
+    while True:
+        for _ in range(4):
+            moved = edges.join(scores, ["bad", "host"]).select("bad", F.col("to").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
+            scores = moved.union(start).groupBy("bad", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        now = scores.agg(F.count("host").alias("hosts"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("total")).first()
+        if now.hosts == reached and now.total - total <= tolerance * now.total:
+            return scores
+        reached, total = now.hosts, now.total
