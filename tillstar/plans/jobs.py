@@ -501,7 +501,13 @@ def warehouse_build_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
 
 # ---------------------------------------------------------------- churn model
 
-_TRAINED: dict[tuple[str, str], str] = {}
+_TRAINED: dict[tuple, str] = {}
+
+
+def _version(spark: SparkSession, folder: str) -> tuple:
+    """Names the session and the sales and customers that a model was trained on."""
+    changed = (stored.changed_at(spark, table_path(folder, t)) for t in ("fact_sales", "dim_customer"))
+    return spark.sparkContext.applicationId, folder, *changed
 
 
 def _features(spark, folder):
@@ -514,8 +520,8 @@ def _split(spark, folder):
 
 
 def _model_path(spark: SparkSession, folder: str) -> str:
-    """Train once per session and folder; later jobs load the saved model."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Train once per session and state of the tables; later jobs load the saved model."""
+    key = _version(spark, folder)
     if key not in _TRAINED:
         path = scratch_path(spark, "churn-model")
         churn_model.train_churn_model(_features(spark, folder), path)
@@ -600,7 +606,7 @@ def select_best_model_job(spark: SparkSession, folder: str) -> DataFrame:
 def train_churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "churn-model")
     churn_model.train_churn_model(_features(spark, folder), path)
-    _TRAINED[(spark.sparkContext.applicationId, folder)] = path
+    _TRAINED[_version(spark, folder)] = path
     return churn_model.metadata_frame(spark, churn_model.load_metadata(spark, path))
 
 

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the list of files in a folder, last changed, in milliseconds."""
+    found, files = _located(spark, path)
+    return files.getFileStatus(found).getModificationTime()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last write of a folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
