@@ -24,6 +24,7 @@ from tillstar.llm.storage import written
 BANDS, BINS_PER_BAND = 24, 4
 STAR_ROUNDS = 2
 PARITY_WORDS = 32  # 64-bit words of a parity sketch
+SLICE = 1 << 20  # bytes of text hashed at a time
 BLOCK = 2048  # members of a bucket that one task compares with as many others
 
 
@@ -206,7 +207,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFra
 
     def sketch(batches):
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", SLICE):
                 h, first = _shingles(part["text"], size)
                 n = np.diff(first)
                 owner = np.repeat(np.arange(len(part)), n)
@@ -250,7 +251,7 @@ def _own_text(size: int):
 
     def run(batches):
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", SLICE):
                 h, first = _shingles(part["text"], size)
                 own = pa.array(_set_names(h, first) == part["set"].to_numpy())
                 yield pa.record_batch([part["set"], part["text"], _parity(h, first)], ["set", "text", "parity"]).filter(own)
@@ -263,7 +264,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
 
     def compare(batches):
         for batch in batches:
-            for part in words.slices(batch, "text_a", 2 << 20):
+            for part in words.slices(batch, "text_a", SLICE):
                 x, y = _shingles(part["text_a"], size), _shingles(part["text_b"], size)
                 keep = []
                 for i in range(len(part)):
