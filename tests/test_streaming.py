@@ -1,7 +1,10 @@
 """The streams end in the same tables however the sales arrive, and wherever they stop."""
 
+from pathlib import Path
+
 import pytest
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from tests.compare import diff
 from tillstar.session import scratch_path
@@ -42,3 +45,37 @@ def test_repeated_trigger_changes_nothing(spark, odd, duck_odd):
         ingest._replace_days(f"{root}/sink", f"{root}/daily")(stored, 0)
     assert diff(ingest.read_ingested_sales(spark, f"{root}/sink"), duck_odd, ingest.STREAM_SALES_INGEST_SQL) == []
     assert diff(ingest.read_daily_totals(spark, f"{root}/daily"), duck_odd, ingest.STREAM_DAILY_SALES_SQL) == []
+
+
+def test_trigger_reads_only_the_id_ranges_of_its_sales(spark, odd, monkeypatch):
+    monkeypatch.setattr(ingest, "IDS_PER_RANGE", 5000)
+    fact = spark.read.parquet(f"{odd}/fact_sales.parquet")
+    sink = scratch_path(spark, "t-stream") + "/sink"
+    store = ingest._keep_oldest(sink)
+    old, new = fact.filter("sale_id < 3000010000"), fact.filter("sale_id >= 3000010000")
+    store(old, 0)
+    # Made up for this test: a file that fails whoever reads it.
+    for folder in Path(sink.removeprefix("file:")).glob("id_range=*/batch=0"):
+        (folder / "part-unreadable.parquet").write_text("not a Parquet file")
+    store(new, 1)
+    with pytest.raises(Exception, match="part-unreadable"):
+        store(old, 2)
+
+
+def test_daily_totals_survive_files_replaced_after_they_were_planned(spark, odd, duck_odd, monkeypatch):
+    fact = spark.read.parquet(f"{odd}/fact_sales.parquet")
+    root = scratch_path(spark, "t-stream")
+    sink, daily, progress = (f"{root}/{n}" for n in ("sink", "daily", "progress"))
+    ingest._keep_oldest(sink)(fact.limit(0), 0)  # the first trigger may find nothing to keep
+    ingest._keep_oldest(sink)(fact, 1)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_replace_days", lambda *_: stopped)
+        with pytest.raises(StreamingQueryException):
+            ingest.stream_daily_sales(spark, sink, daily, progress)
+    ingest._keep_oldest(sink)(fact, 1)
+    ingest.stream_daily_sales(spark, sink, daily, progress)
+    assert diff(ingest.read_daily_totals(spark, daily), duck_odd, ingest.STREAM_DAILY_SALES_SQL) == []

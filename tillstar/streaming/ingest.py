@@ -2,9 +2,11 @@
 
 ``stream_sales_ingest`` picks up new Parquet files, applies the staging clean-up
 and keeps the oldest version of each sale, whatever order the versions arrive in.
-Every trigger writes one folder of the sink, ``batch=<number>``, with the sales
-that are new or older than the stored version; such a row names what it replaces.
-A trigger that is repeated after a stop writes its own folder again.
+Every trigger writes the sales that are new or older than the stored version; such a
+row names what it replaces. The sink has a folder for each range of sale ids and in it
+one for each trigger, ``id_range=<number>/batch=<number>``. Ids are given out in order, so
+a trigger looks up its sales in the newest ranges and in those of its late rows, not in
+all that is stored. A trigger that is repeated after a stop writes its own folders again.
 
 ``stream_daily_sales`` follows the sink. For each changed ``batch`` folder it
 stores that folder's share of every day's totals, then replaces the months with
@@ -13,6 +15,8 @@ changed days by the sums of all shares. Nothing is added twice when a trigger re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +27,17 @@ from tillstar.sources.schemas import FACT_SALES
 # What daily totals need to know of a replaced sale.
 _DAILY = ("sale_date", "quantity", "net_amount", "margin_amount", "is_return")
 
+# Sale ids in one range of the sink; a stored sink keeps the width it began with.
+IDS_PER_RANGE = 10_000_000
+_PLACE = ("id_range", "batch")
+
 _SHARE_SCHEMA = "sale_date date, revenue decimal(30,2), units long, profit decimal(30,2), transactions long, batch long"
 
 
 def _sink_schema(spark: SparkSession) -> T.StructType:
     cleaned = clean_sales(spark.createDataFrame([], FACT_SALES), keep=["updated_at"])
     replaced = T.StructType([cleaned.schema[c] for c in ("updated_at", *_DAILY)])
-    return T.StructType([*cleaned.schema, T.StructField("replaced", replaced), T.StructField("batch", T.LongType())])
+    return T.StructType([*cleaned.schema, T.StructField("replaced", replaced), *[T.StructField(c, T.LongType()) for c in _PLACE]])
 
 
 def oldest_versions(sales: DataFrame) -> DataFrame:
@@ -38,18 +46,26 @@ def oldest_versions(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sale_id").agg(row).select("row.*")
 
 
+def _stored_versions(spark: SparkSession, sink: str, arrived: DataFrame, batch: int) -> DataFrame:
+    """What earlier triggers stored in the id ranges that the arrived sales fall in."""
+    ranges = [r[0] for r in clean_sales(arrived).select(F.floor(F.col("sale_id") / IDS_PER_RANGE)).distinct().collect()]
+    stored = spark.read.schema(_sink_schema(spark)).parquet(sink)
+    return stored.filter(F.col("id_range").isin(ranges) & (F.col("batch") < batch))
+
+
 def _keep_oldest(sink: str):
     def write(arrived: DataFrame, batch: int) -> None:
         spark = arrived.sparkSession
         first = oldest_versions(clean_sales(arrived, keep=["updated_at"]))
         if batch:
-            stored = spark.read.schema(_sink_schema(spark)).parquet(sink).filter(F.col("batch") < batch)
+            stored = _stored_versions(spark, sink, arrived, batch)
             stored = stored.select("sale_id", "updated_at", *_DAILY).join(first.select("sale_id"), "sale_id", "left_semi")
             known = oldest_versions(stored).select("sale_id", F.struct("updated_at", *_DAILY).alias("replaced"))
             first = first.join(known, "sale_id", "left").filter("replaced is null or updated_at < replaced.updated_at")
         else:
             first = first.withColumn("replaced", F.lit(None).cast(_sink_schema(spark)["replaced"].dataType))
-        first.write.mode("overwrite").parquet(f"{sink}/batch={batch}")
+        placed = first.withColumn("id_range", F.floor(F.col("sale_id") / IDS_PER_RANGE)).withColumn("batch", F.lit(batch))
+        _replace_partitions(placed, _PLACE, sink)
 
     return write
 
@@ -77,8 +93,8 @@ def read_ingested_sales(spark: SparkSession, sink: str) -> DataFrame:
     """The ingested sales, one row each, without the versions that an older one replaced."""
     stored = spark.read.schema(_sink_schema(spark)).parquet(sink)
     replaced = stored.filter("replaced is not null").select("sale_id", "replaced.updated_at")
-    return stored.join(replaced, ["sale_id", "updated_at"], "left_anti").drop("updated_at", "replaced", "batch").select(
-        *[c for c in stored.columns if c not in ("updated_at", "replaced", "batch")])
+    return stored.join(replaced, ["sale_id", "updated_at"], "left_anti").select(
+        *[c for c in stored.columns if c not in ("updated_at", "replaced", *_PLACE)])
 
 
 def _replace_days(sink: str, target: str):
@@ -86,8 +102,8 @@ def _replace_days(sink: str, target: str):
 
     def write(arrived: DataFrame, _: int) -> None:
         spark = arrived.sparkSession
-        changed = arrived.select("batch").distinct()
-        rows = spark.read.schema(_sink_schema(spark)).parquet(sink).join(changed, "batch", "left_semi")
+        changed = F.col("batch").isin([r[0] for r in arrived.select("batch").distinct().collect()])
+        rows = spark.read.schema(_sink_schema(spark)).parquet(sink).filter(changed)
         signed = rows.select("batch", F.lit(1).alias("sign"), *_DAILY).union(
             rows.filter("replaced is not null").select("batch", F.lit(-1), *[f"replaced.{c}" for c in _DAILY]))
         share = signed.filter(~F.col("is_return")).groupBy("batch", "sale_date").agg(
@@ -96,24 +112,25 @@ def _replace_days(sink: str, target: str):
             F.sum(F.col("sign") * F.col("margin_amount")).cast("decimal(30,2)").alias("profit"),
             F.sum("sign").alias("transactions"),
         )
-        _replace_partitions(share, "batch", shares_path)
+        _replace_partitions(share, ["batch"], shares_path)
         shares = spark.read.schema(_SHARE_SCHEMA).parquet(shares_path)
         shares = shares.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
-        months = shares.join(changed, "batch", "left_semi").select("month").distinct()
+        months = shares.filter(changed).select("month").distinct()
         totals = shares.join(months, "month", "left_semi").groupBy("month", "sale_date").agg(
             F.sum("revenue").cast("decimal(20,2)").alias("daily_revenue"),
             F.sum("units").alias("daily_units"),
             F.sum("profit").cast("decimal(20,2)").alias("daily_profit"),
             F.sum("transactions").alias("transaction_count"),
         )
-        _replace_partitions(totals, "month", days_path)
+        _replace_partitions(totals, ["month"], days_path)
 
     return write
 
 
-def _replace_partitions(df: DataFrame, column: str, path: str) -> None:
-    writer = df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+def _replace_partitions(df: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Replace the partitions that ``df`` has rows for; adaptive execution splits large ones over tasks."""
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
 
 
 def stream_daily_sales(spark: SparkSession, sink: str, target: str, checkpoint: str, run_once: bool = True):
@@ -121,7 +138,8 @@ def stream_daily_sales(spark: SparkSession, sink: str, target: str, checkpoint:
 
     Read the result with ``read_daily_totals``.
     """
-    stream = spark.readStream.schema(_sink_schema(spark)).parquet(sink)
+    # Files that a repeated ingest trigger replaced are gone; their successors arrive as new ones.
+    stream = spark.readStream.schema(_sink_schema(spark)).option("ignoreMissingFiles", True).parquet(sink)
     return _started(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_replace_days(sink, target)), run_once)
 
 
