@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import contamination, mixing, near_duplicates, repeats, toxicity
 from tillstar.llm.storage import written
+from tillstar.llm.words import free_name
 from tillstar.session import ship_package
 from tillstar.sources.tables import read_table
 
@@ -52,9 +53,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes at all, with the number of ``copies`` of each."""
+    """Documents that the mix takes at all, with their words (``size``, or ``_size`` if that is taken) and the number of ``copies``.
+
+    A null text has no words. Documents without words add nothing to a source and may stay.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return mixing.mix_sources(docs.withColumn("size", size), size_col="size", max_copies=3).filter("copies > 0")
+    name = free_name(docs.columns, "size")
+    return mixing.mix_sources(docs.withColumn(name, size), size_col=name, max_copies=3).filter("copies > 0")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
