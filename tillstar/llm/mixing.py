@@ -73,7 +73,9 @@ def mix_sources(
     drawn = settled[0]
     for more in settled[1:]:
         drawn = drawn.union(more)
-    drawn = drawn.select("source", "source_size", "target", "unit.id", "unit.one", "unit.size", F.col("unit.whole").alias("copies")).checkpoint()
+    # Documents without words count as full when they meet others, so only they can pass the limit.
+    copies = F.least(F.col("unit.whole"), F.lit(max_copies)).alias("copies")
+    drawn = drawn.select("source", "source_size", "target", "unit.id", "unit.one", "unit.size", copies).checkpoint()
     changes = _made_up(drawn, max_copies).select(F.col("source").alias("of"), F.col("id").alias("changed"), F.col("one").alias("words"), "change")
     same = F.col("source").eqNullSafe(F.col("of")) & F.col("id").eqNullSafe(F.col("changed")) & (F.col("one") == F.col("words"))
     drawn = drawn.join(changes, same, "left").select("source", "source_size", "target", "id", "one", (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies"))
