@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DEFAULT_AS_OF
 from tillstar.operators import cleaning, history, incremental, quality
-from tillstar.plans import anomalies, baskets, catalog_views, churn_model, customers, demand, kpis, mart_audit, marts, persons, views, warehouse
+from tillstar.plans import anomalies, baskets, catalog_views, churn_model, customers, demand, kpis, mart_audit, marts, persons, prices, views, warehouse
 from tillstar.plans.staging import Staging
 from tillstar.session import scratch_path, stabilize
 from tillstar.sources import sinks, snapshot, stored
@@ -182,6 +182,11 @@ def store_closure_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.store_closure_impact(st.sales, st.raw.dim_store)
 
 
+def price_change_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return prices.price_change_impact(raw.fact_sales, history.scd2_apply(raw.dim_product, raw.product_updates))
+
+
 def basket_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return baskets.basket_metrics(raw.receipts, raw.receipt_lines)
