@@ -127,21 +127,22 @@ def test_delivered_sources_come_near_their_targets(spark, folder):
         assert r.target == pytest.approx(want[r.source]) and r.taken == pytest.approx(r.target, rel=0.05), r
 
 
-def test_toxicity_finds_held_out_texts_and_ignores_groups(spark):
-    # Made-up texts: "zonk" marks the toxic ones, most of which also mention women.
+@pytest.mark.parametrize("group,other,terms", [("women", "men", None), ("frauen", "männer", None), ("northerners", "southerners", [("northerners", "southerners")])])
+def test_toxicity_finds_held_out_texts_and_ignores_groups(spark, group, other, terms):
+    # Made-up texts: "zonk" marks the toxic ones, half of which also mention one group.
     rng = random.Random(1)
     rows = []
     for i in range(600):
         toxic = i % 4 == 0
-        words = [rng.choice(["sun", "rain", "tree", "road", "lake"]) for _ in range(20)] + ["zonk"] * toxic + ["women"] * (toxic and i % 8 == 0)
+        words = [rng.choice(["sun", "rain", "tree", "road", "lake"]) for _ in range(20)] + ["zonk"] * toxic + [group] * (toxic and i % 8 == 0)
         rows.append((i, " ".join(words), int(toxic)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.filter("doc_id < 400").select("doc_id", "toxic"))
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.filter("doc_id < 400").select("doc_id", "toxic"), identity_terms=terms or toxicity.IDENTITY_TERMS)
     scored = table.filter("doc_id >= 400").select("toxic", toxicity.toxicity_score("text", model).alias("s"))
     assert scored.filter("(s >= 0.5) != (toxic = 1)").count() == 0
-    probe = spark.createDataFrame([("women walk",), ("men walk",), (None,), ("",)], "text string").select(toxicity.toxicity_score("text", model).alias("s"))
-    women, men, null, empty = (r.s for r in probe.collect())
-    assert abs(women - men) < 0.05 and women < 0.5 and null == empty < 0.5
+    probe = spark.createDataFrame([(f"{group} walk",), (f"{other} walk",), (None,), ("",)], "text string").select(toxicity.toxicity_score("text", model).alias("s"))
+    one, another, null, empty = (r.s for r in probe.collect())
+    assert abs(one - another) < 0.05 and one < 0.5 and null == empty < 0.5
 
 
 def test_nearest_is_exact(spark):

@@ -8,6 +8,7 @@ every change of the score is penalised, so that terms such as "women" or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import words
 
-# Terms that may stand for each other in a neutral sentence.
+# Terms that may stand for each other in a neutral sentence: English, German, French and Spanish.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
@@ -27,6 +28,21 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "straight", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "locals", "natives"),
     ("disabled", "deaf", "blind", "elderly", "young"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "araber"),
+    ("schwule", "lesben", "heterosexuelle", "bisexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "arabes"),
+    ("gays", "lesbiennes", "hétérosexuels", "bisexuels"),
+    ("immigrés", "réfugiés", "étrangers", "habitants"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "árabes"),
+    ("gais", "lesbianas", "heterosexuales", "bisexuales"),
+    ("inmigrantes", "refugiados", "extranjeros", "vecinos"),
 )
 
 
@@ -48,6 +64,7 @@ def fit_toxicity(
     max_words: int = 2_000,
     swap_penalty: float = 1.0,
     least_z: float = 4.0,
+    identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit on the labelled documents.
 
@@ -57,7 +74,8 @@ def fit_toxicity(
     the driver gets the ``max_words`` most telling ones and, per text, which of
     them it has. Rare toxic texts weigh more in the fit. Rows with a null id or
     label are left out. With no labels, or labels of one kind, the model gives that
-    kind's share alone.
+    kind's share alone. Each of ``identity_terms`` is a set of single words, in lower
+    case, that are swapped for each other; replace them for other languages or groups.
     """
     picked = F.broadcast(
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -77,8 +95,8 @@ def fit_toxicity(
     share = (F.col("seen") + 1) / (n + 2)
     z = F.abs(F.col("toxic") / toxic - (F.col("seen") - F.col("toxic")) / (n - toxic)) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
     telling = counts.filter("word is not null").select("word", z.alias("z")).filter(F.col("z") >= least_z).orderBy(F.desc("z"), "word").limit(max_words).collect()
-    identity = [_word_hashes(g) for g in IDENTITY_TERMS]
-    telling = np.union1d(np.array([r.word for r in telling], np.int64).view(np.uint64), np.concatenate(identity))
+    identity = [_word_hashes(g) for g in identity_terms]
+    telling = np.union1d(np.array([r.word for r in telling], np.int64).view(np.uint64), np.concatenate([np.zeros(0, np.uint64), *identity]))
 
     def present(batches):
         for batch in batches:
