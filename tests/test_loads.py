@@ -63,6 +63,24 @@ def test_a_table_left_out_of_a_repeated_export_is_not_loaded(spark):
     assert [name for name, _ in snapshot.snapshot_discover(spark, root, "2025-10-31")] == ["one"]
 
 
+def test_backfill_compares_four_columns_in_one_shuffle_of_sales(spark):
+    path = scratch_path(spark, "t-compared")
+    old = sales(spark, [(1, "2025-10-01", 1), (2, "2025-10-01", 1), (3, "2025-10-03", 1), (3, "2025-10-03", 1), (5, None, 1)])
+    backfill.write_days(old, path)
+    source = sales(spark, [(1, "2025-10-01", 1), (2, "2025-10-02", 2), (3, "2025-10-03", 1), (4, "2025-10-04", 1), (5, None, 1)])
+    days = backfill.compare_days(source, backfill.read_days(spark, path, source))
+    found = {str(r.sale_date): (r.added_sales, r.corrected_sales, r.differs, r.filled) for r in days.collect()}
+    assert found == {
+        "2025-10-01": (0, 0, True, True), "2025-10-02": (0, 1, True, True), "2025-10-03": (0, 0, True, True),
+        "2025-10-04": (1, 0, True, True), "None": (0, 0, False, True),
+    }
+    wide = source.withColumn("note", F.lit("x").cast("string"))
+    wide.write.parquet(f"{path}-wide")
+    stored = spark.read.parquet(f"{path}-wide")
+    plan = backfill.compare_days(stored, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "note" not in plan and plan.split("Initial Plan")[-1].count("Exchange hashpartitioning(sale_id") == 1
+
+
 def test_backfill_leaves_no_trace_of_an_emptied_day(spark):
     path = scratch_path(spark, "t-emptied")
     backfill.write_days(sales(spark, [(1, "2025-10-01", 1), (2, "2025-10-02", 1), (3, None, 1)]), path)

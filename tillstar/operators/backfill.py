@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tillstar.operators.cleaning import dedup_latest
 from tillstar.session import stabilize
 
-_VERSION = ("sale_id", "updated_at", "sale_date")
-
 
 def write_days(sales: DataFrame, path: str) -> None:
     """Store sales by day, replacing the days that ``sales`` has; large days are split over several files."""
@@ -22,6 +20,33 @@ def read_days(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def compare_days(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per sale date: sales added and corrected, the change in net amount, and the state of the day.
+
+    ``differs`` marks days whose stored sales are not the source's newest ones, ``filled``
+    days on which the source has any. Of each table four columns are read and shuffled once.
+    """
+    columns = ["sale_id", "updated_at", "sale_date", "net_amount"]
+    both = source.select(*columns, F.lit(False).alias("kept")).union(stored.select(*columns, F.lit(True)))
+    sales = both.groupBy("sale_id").agg(
+        F.expr("bool_or(not kept)").alias("in_source"),
+        F.expr("max_by(struct(updated_at, sale_date, net_amount), if(kept, null, updated_at))").alias("now"),
+        F.expr("collect_list(if(kept, struct(updated_at, net_amount, sale_date), null))").alias("copies"),
+    ).withColumn("before", F.expr("array_max(filter(copies, c -> sale_id is not null and c.updated_at is not null))"))
+    same = "in_source and c.updated_at <=> now.updated_at and c.sale_date <=> now.sale_date"
+    own = f"filter(array(struct(now.sale_date, size(filter(copies, c -> {same})) != 1 as differs, true as filled)), d -> in_source)"
+    others = f"transform(filter(copies, c -> not ({same})), c -> struct(c.sale_date, true as differs, false as filled))"
+    days = sales.withColumn("day", F.explode(F.expr(f"concat({own}, {others})"))).withColumn(
+        "changed", F.expr("day.filled and (before is null or now.updated_at > before.updated_at)"))
+    return days.groupBy("day.sale_date").agg(
+        F.expr("count_if(changed and before is null)").alias("added_sales"),
+        F.expr("count_if(changed and before is not null)").alias("corrected_sales"),
+        F.expr("cast(sum(if(changed, now.net_amount - coalesce(before.net_amount, 0), null)) as decimal(20,2))").alias("net_amount_change"),
+        F.expr("bool_or(day.differs)").alias("differs"),
+        F.expr("bool_or(day.filled)").alias("filled"),
+    )
+
+
 def backfill_sales(spark: SparkSession, path: str, source: DataFrame) -> DataFrame:
     """Add missing sales and correct outdated ones; returns what changed per sale date.
 
@@ -30,22 +55,12 @@ def backfill_sales(spark: SparkSession, path: str, source: DataFrame) -> DataFra
     stopped part-way is finished by running it again. A day whose sales all moved
     elsewhere keeps an empty file.
     """
-    latest = dedup_latest(source)
-    stored = read_days(spark, path, source)
-    before = stored.groupBy("sale_id").agg(F.max_by(F.struct("updated_at", "net_amount"), "updated_at").alias("before"))
-    changed = latest.join(before, "sale_id", "left").filter("before is null or updated_at > before.updated_at")
-    report = stabilize(changed.groupBy("sale_date").agg(
-        F.count_if(F.col("before").isNull()).alias("added_sales"),
-        F.count_if(F.col("before").isNotNull()).alias("corrected_sales"),
-        F.sum(F.expr("net_amount - coalesce(before.net_amount, 0)")).cast("decimal(20,2)").alias("net_amount_change"),
-    ))
-    both = latest.select(*_VERSION, F.lit(1).alias("side")).union(stored.select(*_VERSION, F.lit(-1)))
-    days = stabilize(both.groupBy(*_VERSION).agg(F.sum("side").alias("side")).filter("side != 0").select(F.col("sale_date").alias("day")).distinct())
-    rows = latest.join(days, F.col("sale_date").eqNullSafe(F.col("day")), "left_semi")
-    filled = rows.select("sale_date").distinct()
-    emptied = days.join(filled, F.col("sale_date").eqNullSafe(F.col("day")), "left_anti").collect()  # calendar days
+    days = stabilize(compare_days(source, read_days(spark, path, source)))
+    wrong = days.filter("differs").select(F.col("sale_date").alias("day"), "filled")
+    rows = dedup_latest(source).join(wrong, F.col("sale_date").eqNullSafe(F.col("day")), "left_semi")
+    emptied = wrong.filter("not filled").collect()  # calendar days
     write_days(rows, path)
     for r in emptied:
         day = "__HIVE_DEFAULT_PARTITION__" if r.day is None else r.day
         rows.drop("sale_date").limit(0).write.mode("overwrite").parquet(f"{path}/sale_date={day}")
-    return report
+    return days.filter("added_sales + corrected_sales > 0").drop("differs", "filled")
