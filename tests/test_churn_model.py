@@ -106,6 +106,15 @@ def test_logistic_matches_exact_minimiser(spark, sf001):
         assert abs(g - e) <= max(1e-4, 1e-3 * abs(e))
 
 
+def test_training_has_no_more_tasks_than_its_rows_need(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(churn_model.Pipeline, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or self)
+    train = spark.range(100).repartition(60)
+    churn_model.fit_forest(train)
+    churn_model.fit_logistic(train, [{"position": 0, "feature": f, "mean": 0.0, "std": 1.0} for f in churn_model.FEATURES], 100)
+    assert seen == [spark.sparkContext.defaultParallelism] * 2
+
+
 def test_model_save_reload_and_scores(spark, sf001, scratch):
     feats = jobs.churn_features_job(spark, sf001)
     trained = churn_model.train_churn_model(feats, scratch)
