@@ -112,7 +112,7 @@ def test_training_has_no_more_tasks_than_its_rows_need(spark, monkeypatch):
     train = spark.range(100).repartition(60)
     churn_model.fit_forest(train)
     churn_model.fit_logistic(train, [{"position": 0, "feature": f, "mean": 0.0, "std": 1.0} for f in churn_model.FEATURES], 100)
-    assert seen == [spark.sparkContext.defaultParallelism] * 2
+    assert seen == [churn_model.TRAINING_TASKS] * 2
 
 
 def test_model_save_reload_and_scores(spark, sf001, scratch):
