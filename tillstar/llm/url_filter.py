@@ -18,6 +18,8 @@ from tillstar.llm.words import free_name
 # Under two-letter country endings these are shared by unrelated sites, as in co.uk.
 SHARED = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "mil", "ne", "net", "nom", "or", "org")
 
+_ROWS_A_TASK = 100_000
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -95,14 +97,24 @@ def _host_links(pages: DataFrame, html_col: str) -> DataFrame:
     return edges.join(out, ["bad", "a"]).select("bad", F.col("a").alias("host"), F.col("b").alias("to"), (F.col("pages") / F.col("all")).alias("share")).checkpoint()
 
 
+def _compact(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in tasks of up to ``_ROWS_A_TASK`` of its ``rows``, if that leaves every core one.
+
+    Each pass over the links shuffles, and every task of a shuffle leaves files of its own.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // _ROWS_A_TASK)))
+
+
 def _propagate(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Personalised PageRank of both kinds."""
+    most = edges.count() + seeds.count()
+    edges, seeds = _compact(edges, most), _compact(seeds, most)
     start = seeds.select("bad", "host", (F.col("seed") * (1 - damping)).alias("score"))
     scores, reached, total = start, 0, 0.0
     while True:
         for _ in range(4):
             moved = edges.join(scores, ["bad", "host"]).select("bad", F.col("to").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
-            scores = moved.union(start).groupBy("bad", "host").agg(F.sum("score").alias("score"))
+            scores = _compact(moved.union(start).groupBy("bad", "host").agg(F.sum("score").alias("score")), most)
         scores = scores.checkpoint()
         now = scores.agg(F.count("host").alias("hosts"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("total")).first()
         if now.hosts == reached and now.total - total <= tolerance * now.total:
