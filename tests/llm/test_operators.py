@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +234,29 @@ def test_empty_tables(spark, texts):
     assert contamination.mark_contamination(docs, items).count() == mixing.mix_sources(docs.withColumn("size", F.lit(1))).count() == 0
     assert contamination.mark_contamination(spark.createDataFrame(texts, DOCS), items).filter("n_hit > 0").count() == 0
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_link_scores_stay_in_few_tasks(spark):
+    names = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in names}
+    try:
+        for k, v in names.items():
+            spark.conf.set(k, v)
+        edges = spark.createDataFrame([(True, "a.org", "b.org", 1.0)], "bad boolean, host string, to string, share double")
+        seeds = spark.createDataFrame([(True, "a.org", 1.0)], "bad boolean, host string, seed double")
+        scores = url_filter._propagate(edges, seeds, 0.85, 1e-3)
+        assert {r.host: round(r.score, 4) for r in scores.collect()} == {"a.org": 0.15, "b.org": 0.1275}
+        assert scores.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def test_repeats_split_a_megabyte_of_text_at_a_time(monkeypatch):
+    sizes, split = [], repeats.words.split
+    monkeypatch.setattr(repeats.words, "split", lambda texts: sizes.append(sum(map(len, texts.to_pylist()))) or split(texts))
+    texts = pa.array(["some words " * 10_000] * 50)
+    batch = pa.record_batch({"id": pa.array(range(50)), "text": texts, "found": pa.array([b"12345678"] * 50, pa.binary())})
+    for step in (repeats._anchors(13, 4), repeats._windows(13, 4)):
+        list(step([batch]))
+    assert sum(sizes) == 2 * 50 * 110_000 and max(sizes) <= 1 << 20

@@ -21,6 +21,8 @@ from tillstar.llm import words
 
 PERIOD, COVER = 7, (0, 1, 3)
 
+_BYTES = 1 << 20  # of text split into words at a time; a word takes many times its length in memory
+
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
     """Cut out every word that a repeated window covers; add ``n_words`` and ``n_removed``.
@@ -70,10 +72,10 @@ def _anchors(window: int, parts: int):
 
     def run(batches):
         for batch in batches:
-            for many in words.slices(batch, "text", 16 << 20):
+            for many in words.slices(batch, "text", 4 * _BYTES):
                 # Compared together, so that repeats among them need not travel, but split a few at a time.
                 found = []
-                for part in words.slices(many, "text", 2 << 20):
+                for part in words.slices(many, "text", _BYTES):
                     w = words.split(part["text"])
                     at, h = _covered(w, size)
                     found.append((h, part["id"].to_numpy()[np.searchsorted(w.first, at, "right") - 1]))
@@ -97,7 +99,7 @@ def _windows(window: int, parts: int):
     def run(batches):
         for batch in batches:
             batch = batch.filter(batch["found"].is_valid())
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", _BYTES):
                 w = words.split(part["text"])
                 at, h = _covered(w, size)
                 shared = np.unique(_joined(part["found"]))
@@ -195,7 +197,7 @@ def _cut(window: int):
     @F.arrow_udf("text string, n_words long, n_removed long")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for part in words.slices(pa.record_batch([texts, found], ["text", "found"]), "text"):
+        for part in words.slices(pa.record_batch([texts, found], ["text", "found"]), "text", _BYTES):
             w = words.split(part["text"])
             at, h = words.windows(w, window)
             ends = np.searchsorted(at, w.first)
