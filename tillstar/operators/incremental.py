@@ -8,7 +8,7 @@ Design points for large tables:
   load adds is saved before the first write, so that a rerun after a stop does not
   decide anew from a half-written table.
 * The daily mart is refreshed by recomputing only the days the batch touched
-  (a semi-join that dynamic partition pruning turns into a partition filter)
+  (a filter on dates, so of a store kept by day only those days are read)
   and then re-running the small window layer over one row per day.
 * The product mart is refreshed additively: sums and counts of the batch are
   added to the stored rows of the products it touched.
@@ -70,8 +70,10 @@ def incremental_append(spark: SparkSession, target_path: str, batch: DataFrame,
     appends what is still missing of the record, and nothing twice.
     """
     target = spark.read.parquet(target_path)
-    record = load_record(spark, record_path, target, batch, lookback_days)
-    missing = stabilize(record.join(target.select("sale_id"), "sale_id", "left_anti").select(*target.columns))
+    rerun = is_complete(spark, record_path)
+    missing = record = load_record(spark, record_path, target, batch, lookback_days)
+    if rerun:  # a new record holds only sales that the table lacks
+        missing = stabilize(record.join(target.select("sale_id"), "sale_id", "left_anti").select(*target.columns))
     writer = missing.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -86,10 +88,11 @@ def refresh_daily_trends(stored_mart: DataFrame, sales: DataFrame, batch: DataFr
     ``batch`` the cleaned new lines. Idempotent: applying the same batch again
     recomputes the same days to the same totals.
     """
-    touched = small_dimension(batch.filter(~F.col("is_return")).select("sale_date").distinct())
-    fresh = daily_totals(sales.join(touched, "sale_date", "left_semi"))
-    kept = stored_mart.select("sale_date", "daily_revenue", "daily_units", "daily_profit", "transaction_count").join(
-        touched, "sale_date", "left_anti")
+    days = batch.filter(~F.col("is_return") & F.col("sale_date").isNotNull()).select("sale_date").distinct().collect()
+    touched = F.col("sale_date").isin([r.sale_date for r in days])
+    fresh = daily_totals(sales.filter(touched))
+    kept = stored_mart.select("sale_date", "daily_revenue", "daily_units", "daily_profit", "transaction_count").filter(
+        F.col("sale_date").isNull() | ~touched)
     return daily_trends_from_totals(kept.unionByName(fresh), dates)
 
 
@@ -142,17 +145,18 @@ def write_product_mart(mart: DataFrame, path: str, buckets: int = PRODUCT_MART_B
 
 
 def rebuild_touched_products(spark: SparkSession, path: str, stored_sales: DataFrame, batch: DataFrame, products: DataFrame,
-                             buckets: int = PRODUCT_MART_BUCKETS) -> None:
-    """Recompute the buckets of a stored product mart that hold products of the batch.
+                             buckets: int = PRODUCT_MART_BUCKETS) -> DataFrame:
+    """Rewrite the buckets of a stored product mart that hold products of the batch.
 
     Totals come from the stored sales, not from adding the batch, so repeating it
-    after a stop changes nothing.
+    after a stop changes nothing. Returns the whole mart as rebuilt from these sales,
+    one row per product, to hold the stored one against.
     """
+    rebuilt = stabilize(product_performance(stored_sales, products).withColumn("product_bucket", _product_bucket(buckets)))
     touched = batch.select(_product_bucket(buckets).alias("product_bucket")).distinct()
-    sales = stored_sales.withColumn("product_bucket", _product_bucket(buckets)).join(touched, "product_bucket", "left_semi")
-    rows = stabilize(product_performance(sales.drop("product_bucket"), products).withColumn("product_bucket", _product_bucket(buckets)))
-    rows.repartition("product_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "product_bucket").parquet(path)
+    rebuilt.join(touched, "product_bucket", "left_semi").select(*rebuilt.columns).repartition("product_bucket").write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("product_bucket").parquet(path)
+    return rebuilt.drop("product_bucket")
 
 
 def refresh_product_mart_in_place(spark: SparkSession, path: str, batch: DataFrame, products: DataFrame,
