@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff
 from tillstar.operators import backfill, incremental
+from tillstar.operators.cleaning import dedup_latest
 from tillstar.plans import jobs
 from tillstar.session import scratch_path
 from tillstar.sources import snapshot, stored
@@ -89,6 +90,33 @@ def test_backfill_leaves_no_trace_of_an_emptied_day(spark):
     assert sorted((r.sale_id, str(r.sale_date)) for r in spark.read.parquet(path).collect()) == [(1, "2025-10-02"), (2, "2025-10-02"), (3, "2025-10-03")]
 
 
+def test_backfill_shuffles_whole_sales_once_and_only_of_changed_days(spark):
+    path = scratch_path(spark, "t-gathered")
+    source = sales(spark, [(1, "2025-10-01", 1), (2, "2025-10-02", 1)])
+    source.write.parquet(path)
+    source = spark.read.parquet(path)
+    days = backfill.compare_days(source, source.limit(0))
+    rows = backfill.newest_of_days(source, days.filter("moved is null").localCheckpoint(), days.filter("moved is not null").localCheckpoint())
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("per_file", [1, 500_000])
+def test_backfill_follows_sales_that_change_their_day(spark, monkeypatch, per_file):
+    monkeypatch.setattr(backfill, "SALES_PER_FILE", per_file)
+    path = scratch_path(spark, "t-moved")
+    backfill.write_days(sales(spark, [(1, "2025-10-01", 1), (2, "2025-10-01", 1), (3, "2025-10-02", 1), (None, "2025-10-02", 1), (7, None, 1)]), path)
+    source = sales(spark, [
+        (1, "2025-10-01", 1), (1, "2025-10-02", 2), (1, "2025-10-03", 3),  # moves twice
+        (2, "2025-10-01", 1), (2, None, 2), (3, None, 1), (3, "2025-10-02", 4),  # loses and gets its date
+        (4, "2025-10-01", 2), (4, "2025-10-01", 2), (5, "2025-10-02", None), (6, "2025-10-01", None), (6, "2025-10-03", 1),
+        (None, "2025-10-02", 1), (None, "2025-10-03", 2), (7, None, 1),
+    ])
+    backfill.backfill_sales(spark, path, source)
+    stored, newest = backfill.read_days(spark, path, source), dedup_latest(source)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, newest.collect()))
+
+
 def test_extract_and_external_copy_hold_the_delivered_rows(spark, odd, duck_odd):
     assert diff(jobs.incremental_extract_job(spark, odd), duck_odd, incremental.INCREMENTAL_EXTRACT_SQL) == []
     assert diff(jobs.external_table_copy_job(spark, odd), duck_odd, snapshot.EXTERNAL_TABLE_COPY_SQL) == []
