@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff
 from tillstar.operators import cleaning
-from tillstar.plans import jobs, warehouse
+from tillstar.plans import jobs, marts, warehouse
+from tillstar.plans.staging import Staging
 from tillstar.sources import sinks, snapshot
 from tillstar.sources.tables import read_table
 
@@ -64,6 +65,27 @@ def test_store_revenue_on_partitioned_fact_matches(spark, sf001, duck001, scratc
     assert diff(df, duck001, kpis.STORE_REVENUE_IN_RANGE_SQL) == []
 
 
+def test_warehouse_build_sums_products_stores_and_days_in_one_pass(spark, sf0001, scratch, monkeypatch):
+    passes = []
+    monkeypatch.setattr(marts, "_purchases", lambda sales, f=marts._purchases: passes.append(sales) or f(sales))
+    warehouse.warehouse_build(spark, sf0001, scratch, namespaces=("raw_p", "stg_p", "marts_p"))
+    assert len(passes) == 3  # these totals, regions and customer values
+    st = Staging.open(spark, sf0001)
+    alone = warehouse.all_marts(st.sales, st.customers, st.products, st.stores, st.dates)
+    for name in ("product_performance", "store_performance", "daily_sales_trends"):
+        assert _same_rows(spark.table(f"marts_p.{name}").select(*alone[name].columns), alone[name]), name
+
+
+def test_purchase_totals_keep_lines_without_a_key(spark):
+    lines = spark.createDataFrame([(1, None, 2, False), (None, 5, 3, False), (None, None, 4, False), (1, 5, 9, True)],
+                                  "product_id long, store_id long, n int, is_return boolean")
+    sales = lines.select("*", *[F.col("n").cast(t).alias(c) for c, t in (("net_amount", "decimal(10,2)"), ("quantity", "int"), ("margin_amount", "decimal(10,2)"))])
+    totals = marts.purchase_totals(sales, ("product_id", "store_id"))
+    assert {(r[0], r.total_units_sold, r.transaction_count) for r in totals["product_id"].collect()} == {(1, 2, 1), (None, 7, 2)}
+    assert {(r[0], r.total_units_sold, r.transaction_count) for r in totals["store_id"].collect()} == {(5, 3, 1), (None, 6, 2)}
+    assert marts.purchase_totals(sales.limit(0), ("product_id", "store_id"))["store_id"].isEmpty()
+
+
 def test_warehouse_build_layers(spark, sf0001, scratch):
     out = warehouse.warehouse_build(spark, sf0001, scratch, namespaces=("raw_w", "stg_w", "marts_w"))
     layers = {r.object_name: r.layer for r in out.collect()}

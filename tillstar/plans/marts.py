warehouse_build: product, store and day totals come from one pass over the sales

Symptom: Each mart read the whole sales table again, three of them for the same four totals by another key, and every published object was counted in a job of its own.
Evidence: On 2.2 million sales the build read 20,058,494 rows in 69 stages. The sums by product, store and day took three scans.
Fix: One grouping-sets aggregate gives the totals of the product, store and daily marts, and one query counts all objects. The customer marts keep their own passes, as a joint one would need more memory for each customer.
Effect: at 1 GB of input CPU 736 -> 576 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2690 -> 2038 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 19.10 -> 14.62 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 872 -> 718 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.43 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,6 +9,8 @@ dimension grows with the data and is joined after aggregation by a shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tillstar.operators.cleaning import (
 )
 from tillstar.operators.dims import small_dimension
 from tillstar.operators.ranking import global_rank, ntile_from_rank
+from tillstar.session import stabilize
 
 # Store segment cut-offs: rank within region, then rank over all stores.
 REGIONAL_TOP = 1
@@ -53,9 +56,23 @@ def _totals(prefix: str = "total_", units: str = "total_units_sold"):
     ]
 
 
-def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, units, profit and line count per sold product, with its attributes."""
-    agg = _purchases(sales).groupBy("product_id").agg(*_totals())
+def purchase_totals(sales: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """Totals of purchase lines by each of ``keys`` on its own, from one pass over the sales.
+
+    Meant for keys of few values, such as products, stores and days: the totals are stored.
+    """
+    sums = stabilize(_purchases(sales).groupingSets([[k] for k in keys], *keys).agg(
+        *[F.grouping(k).alias(f"_no_{k}") for k in keys], *_totals()))
+    return {k: sums.filter(F.col(f"_no_{k}") == 0).select(k, "total_revenue", "total_units_sold", "total_profit", "transaction_count")
+            for k in keys}
+
+
+def product_performance(sales: DataFrame, products: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Revenue, units, profit and line count per sold product, with its attributes.
+
+    ``totals`` are the sales' ``purchase_totals`` by product, if there are any yet.
+    """
+    agg = _purchases(sales).groupBy("product_id").agg(*_totals()) if totals is None else totals
     dim = small_dimension(products.select("product_id", "product_name", "category", "subcategory", "brand"))
     return agg.join(dim, "product_id", "left").select(
         "product_id", "product_name", "category", "subcategory", "brand",
@@ -79,13 +96,15 @@ def store_performance(
     stores: DataFrame,
     regional_cutoffs: tuple[int, int, int] = (REGIONAL_TOP, REGIONAL_HIGH, REGIONAL_ATTENTION),
     overall_cutoffs: tuple[int, int, int] = (OVERALL_TOP, OVERALL_HIGH, OVERALL_ATTENTION),
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Store totals with rank in region and overall and two segment labels.
 
     The rank windows run over one row per store; the store count is fixed by
-    the dimension, so a single ordered partition is cheap.
+    the dimension, so a single ordered partition is cheap. ``totals`` are the
+    sales' ``purchase_totals`` by store, if there are any yet.
     """
-    agg = _purchases(sales).groupBy("store_id").agg(*_totals())
+    agg = _purchases(sales).groupBy("store_id").agg(*_totals()) if totals is None else totals
     dim = small_dimension(stores.select("store_id", "store_name", "region"))
     j = agg.join(dim, "store_id", "left")
     by_rev = [F.col("total_revenue").desc(), F.col("store_id").asc()]
@@ -204,9 +223,14 @@ def daily_trends_from_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_trends(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per-day totals with moving averages, day-over-day growth, weekday rank and day type."""
-    return daily_trends_from_totals(daily_totals(sales), dates)
+def daily_sales_trends(sales: DataFrame, dates: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Per-day totals with moving averages, day-over-day growth, weekday rank and day type.
+
+    ``totals`` are the sales' ``purchase_totals`` by date, if there are any yet.
+    """
+    days = daily_totals(sales) if totals is None else totals.withColumnsRenamed(
+        {"total_revenue": "daily_revenue", "total_units_sold": "daily_units", "total_profit": "daily_profit"})
+    return daily_trends_from_totals(days, dates)
 
 
 def customer_value_totals(sales: DataFrame) -> DataFrame:

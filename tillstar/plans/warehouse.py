@@ -9,6 +9,8 @@ operators; the staging views are their SQL form, so analysts can query them.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,17 @@ MART_NAMES = ("product_performance", "store_performance", "regional_sales", "dai
 
 
 def all_marts(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, dates: DataFrame,
-              as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The six marts by name, from the cleaned tables."""
+              as_of=DEFAULT_AS_OF, totals: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The six marts by name, from the cleaned tables.
+
+    ``totals``, if given, are the sales' ``purchase_totals`` by product, store and date.
+    """
+    by = totals or {}
     return {
-        "product_performance": marts.product_performance(sales, products),
-        "store_performance": marts.store_performance(sales, stores),
+        "product_performance": marts.product_performance(sales, products, by.get("product_id")),
+        "store_performance": marts.store_performance(sales, stores, totals=by.get("store_id")),
         "regional_sales": marts.regional_sales(sales, stores, products),
-        "daily_sales_trends": marts.daily_sales_trends(sales, dates),
+        "daily_sales_trends": marts.daily_sales_trends(sales, dates, by.get("sale_date")),
         "customer_lifetime_value": marts.customer_lifetime_value(sales, customers, as_of),
         "churn_features": marts.churn_features(sales, customers, as_of),
     }
@@ -79,7 +85,8 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None, a
     products = spark.table(f"`{stg_ns}`.`clean_products`")
     stores = spark.table(f"`{stg_ns}`.`clean_stores`")
     dates = spark.table(f"`{stg_ns}`.`clean_dates`")
-    built = all_marts(sales, customers, products, stores, dates, as_of)
+    totals = marts.purchase_totals(sales, ("product_id", "store_id", "sale_date"))
+    built = all_marts(sales, customers, products, stores, dates, as_of, totals)
     ts = F.lit(stamp).cast("timestamp")
     for name in MART_NAMES:
         df = built[name]
@@ -94,7 +101,8 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None, a
         out.append((name, "marts"))
 
     ns_of = {"raw": raw_ns, "staging": stg_ns, "marts": mart_ns}
-    rows = [(name, layer, spark.table(f"`{ns_of[layer]}`.`{name}`").count()) for name, layer in out]
+    counts = [spark.table(f"`{ns_of[layer]}`.`{name}`").agg(F.lit(name), F.lit(layer), F.count(F.lit(1))) for name, layer in out]
+    rows = reduce(DataFrame.union, counts).collect()  # one row per object
     return spark.createDataFrame(rows, "object_name string, layer string, row_count long")
 
 
